@@ -1,0 +1,119 @@
+"""Exactly-once keyed tables maintained from a stream with ``foreachBatch``.
+
+Each micro-batch is reduced to a *delta* of additive measures per key.  The
+delta is merged into a versioned state table: keys the batch touched are
+re-aggregated from (old state of those keys + delta) and every other key is
+carried over unchanged, so the work per batch grows with the batch, not with
+history.  The output table is then upserted by key (or rebuilt from the
+state when it depends on all keys, e.g. category totals).
+
+Versions are folders named by batch id and a batch id is committed to a small
+log only after its state and output are written.  A batch replayed after a
+restart (Structured Streaming re-runs the last uncommitted batch with the
+same id) either finds its id committed and does nothing, or overwrites its own
+half-written folders: rows are neither lost nor counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; only ``left``'s key columns are kept."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how)
+
+
+@dataclass
+class KeyedStateTable:
+    """A versioned state + output table pair under ``root``."""
+
+    root: str
+    keys: list[str]
+    measures: list[str]
+    to_delta: Callable[[DataFrame], DataFrame]
+    finalize: Callable[[DataFrame], DataFrame]
+    output_keys: list[str] | None = None
+    rebuild_output: bool = False
+
+    def _committed(self, spark: SparkSession) -> list[int]:
+        try:
+            # One row per committed micro-batch: a short list on the driver.
+            return [r["batch_id"] for r in spark.read.parquet(f"{self.root}/commits").collect()]
+        except AnalysisException:
+            return []
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        done = self._committed(spark)
+        return max(done) if done else None
+
+    def state(self, spark: SparkSession) -> DataFrame | None:
+        v = self.latest_version(spark)
+        return None if v is None else spark.read.parquet(f"{self.root}/state/v={v}")
+
+    def output(self, spark: SparkSession) -> DataFrame | None:
+        v = self.latest_version(spark)
+        return None if v is None else spark.read.parquet(f"{self.root}/output/v={v}")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done = self._committed(spark)
+        if batch_id in done:
+            return
+        old_state = self.state(spark)
+        old_output = self.output(spark)
+        delta = self.to_delta(batch)
+        delta_path = f"{self.root}/delta/v={batch_id}"
+        delta.write.mode("overwrite").parquet(delta_path)
+        delta = spark.read.parquet(delta_path)
+        touched = delta.select(*self.keys).distinct()
+        if old_state is None:
+            merged = delta.groupBy(*self.keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+            new_state = merged
+        else:
+            before = null_safe_join(old_state, touched, self.keys, "left_semi")
+            merged = (before.unionByName(delta).groupBy(*self.keys)
+                      .agg(*[F.sum(m).alias(m) for m in self.measures]))
+            new_state = null_safe_join(old_state, touched, self.keys, "left_anti").unionByName(merged)
+        state_path = f"{self.root}/state/v={batch_id}"
+        new_state.write.mode("overwrite").parquet(state_path)
+        new_state = spark.read.parquet(state_path)
+        if self.rebuild_output or old_output is None:
+            new_output = self.finalize(new_state)
+        else:
+            out_keys = self.output_keys or self.keys
+            changed = self.finalize(null_safe_join(new_state, touched, self.keys, "left_semi"))
+            changed_keys = changed.select(*out_keys).distinct()
+            new_output = (null_safe_join(old_output, changed_keys, out_keys, "left_anti")
+                          .unionByName(changed))
+        new_output.write.mode("overwrite").parquet(f"{self.root}/output/v={batch_id}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
+            f"{self.root}/commits")
+
+
+def run_available(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None],
+                  name: str | None = None, timeout_s: float | None = None) -> None:
+    """Process everything that has arrived, in micro-batches, then stop.
+
+    The checkpoint records which input files each batch covered, so a later run
+    with the same checkpoint resumes after the last finished batch.
+    """
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
