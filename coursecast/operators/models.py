@@ -4,20 +4,19 @@ selection and feature importance, all on MLlib.
 The five candidates and the objective each one minimises:
 
 - Linear: least squares with an intercept.  The one-hot blocks are collinear, so
-  a vanishing ridge term (alpha 1e-6) picks the minimum-norm solution; fitted
-  values equal the least-squares projection.
+  the minimum-norm solution is taken; fitted values are the projection.
 - Ridge: sum of squared errors + alpha * ||w||^2 (alpha 1), intercept free.
-- Lasso: squared error / (2n) + alpha * ||w||_1 (alpha 0.1), intercept free.
-  MLlib's OWL-QN needs thousands of distributed iterations to reach the exact
-  optimum, so the lasso is solved instead from the Gram matrix of [1, x, y]
-  (one distributed pass) by coordinate descent on the small slot-by-slot
-  covariance; the fitted model is a SQL stage scoring b + x.w.
+- Lasso: squared error / (2n) + alpha * ||w||_1 (alpha 0.1), intercept free,
+  by coordinate descent (MLlib's OWL-QN needs thousands of distributed
+  iterations to reach the exact optimum).
 - RandomForest: 100 bootstrap trees of depth <= 5, every feature at every split.
 - GradientBoosting: 100 rounds of depth-3 trees with learning rate 0.1.
 
-MLlib scales the label internally, so the ridge penalty is passed as
-``alpha * std_pop(y) / n`` (measured on the training rows of each target); with
-that, its normal-equation solver minimises exactly the objective above.  MLlib's
+The three linear models share one distributed pass that sums the Gram matrix
+of [1, x, y] (exactly what MLlib's normal-equation solver aggregates); the small
+slot-by-slot system is then solved exactly on the driver, including the
+collinear and constant-slot cases where MLlib falls back to an inexact
+quasi-Newton solve.  Each fit is saved as a SQL stage scoring b + x.w.  MLlib's
 boosting fits each tree to twice the residual, so a step size of 0.05 is a
 learning rate of 0.1.
 """
@@ -48,14 +47,8 @@ def make_estimator(name: str, train: DataFrame, label: str, features: str = "fea
                    prediction: str = "prediction", seed: int = 42):
     """An unfitted MLlib estimator for candidate ``name`` on ``label``."""
     common = dict(featuresCol=features, labelCol=label, predictionCol=prediction)
-    if name in ("Linear", "Ridge"):
-        alpha = 1e-6 if name == "Linear" else 1.0
-        sd, n = _label_scale(train, label)
-        reg = alpha * sd / n if sd > 0 and n > 0 else 0.0
-        return LinearRegression(solver="normal", regParam=reg, elasticNetParam=0.0,
-                                standardization=False, fitIntercept=True, **common)
-    if name == "Lasso":
-        raise ValueError("the lasso is fitted from Gram statistics; use fit_lasso")
+    if name in LINEAR_MODELS:
+        raise ValueError("linear models are solved from Gram statistics; use fit_linear_models")
     if name == "RandomForest":
         return RandomForestRegressor(numTrees=100, maxDepth=5, featureSubsetStrategy="all",
                                      subsamplingRate=1.0, bootstrap=True, seed=seed, **common)
@@ -116,21 +109,56 @@ class LinearFit:
         return self.stage.transform(df)
 
 
-def fit_lasso(enc_train: DataFrame, labels: list[str], alpha: float, numeric: list[str],
-              categorical: list[str], levels: list[int], gram=None) -> dict[str, LinearFit]:
-    """Exact lasso fits for every label in one pass over the encoded training rows."""
+def solve_linear(gram: "np.ndarray", label_index: int, n_slots: int, name: str) -> tuple[float, "np.ndarray"]:
+    """Intercept and slot weights of candidate ``name`` from the Gram matrix of [1, x, y].
+
+    Linear: minimum-norm least squares (pseudo-inverse of the slot covariance);
+    Ridge: (X'X + alpha I) w = X'y on centred data with alpha 1; Lasso:
+    coordinate descent with alpha 0.1.
+    """
+    import numpy as np
+
+    if name == "Lasso":
+        return lasso_from_gram(gram, label_index, n_slots, 0.1)
+    n = gram[0, 0]
+    mu, ybar = gram[0, 1:1 + n_slots] / n, gram[0, label_index] / n
+    cov = gram[1:1 + n_slots, 1:1 + n_slots] / n - np.outer(mu, mu)
+    cxy = gram[1:1 + n_slots, label_index] / n - mu * ybar
+    if name == "Ridge":
+        w = np.linalg.solve(cov + (1.0 / n) * np.eye(n_slots), cxy)
+    elif name == "Linear":
+        w = np.linalg.pinv(cov, rcond=1e-10, hermitian=True) @ cxy
+    else:
+        raise ValueError(f"{name!r} is not a linear model")
+    return float(ybar - mu @ w), w
+
+
+def fit_linear_models(enc_train: DataFrame, labels: list[str], numeric: list[str],
+                      categorical: list[str], levels: list[int],
+                      names: tuple[str, ...] = ("Linear", "Ridge", "Lasso")) -> dict[tuple[str, str], LinearFit]:
+    """All linear candidates for every label from one distributed Gram pass."""
     from pyspark.ml.feature import SQLTransformer
 
     n_slots = len(numeric) + sum(levels)
-    g = gram if gram is not None else gram_statistics(enc_train, "features", labels)
+    g = gram_statistics(enc_train, "features", labels)
     fits = {}
     for i, label in enumerate(labels):
-        b, w = lasso_from_gram(g, 1 + n_slots + i, n_slots, alpha)
-        stage = SQLTransformer(statement=linear_prediction_sql(b, w, numeric, categorical, levels))
-        fits[label] = LinearFit(b, w, stage)
+        for name in names:
+            b, w = solve_linear(g, 1 + n_slots + i, n_slots, name)
+            stage = SQLTransformer(statement=linear_prediction_sql(b, w, numeric, categorical, levels))
+            fits[(name, label)] = LinearFit(b, w, stage)
     return fits
 
 
+def fit_lasso(enc_train: DataFrame, labels: list[str], alpha: float, numeric: list[str],
+              categorical: list[str], levels: list[int]) -> dict[str, LinearFit]:
+    """Exact lasso fits for every label in one pass over the encoded training rows."""
+    if alpha != 0.1:
+        raise ValueError("the catalog's lasso uses alpha 0.1")
+    fits = fit_linear_models(enc_train, labels, numeric, categorical, levels, names=("Lasso",))
+    return {label: fits[("Lasso", label)] for label in labels}
+
+
 def gram_statistics(df: DataFrame, features: str, labels: list[str]) -> "np.ndarray":
     """Sum of z z^T over rows, z = [1, x, labels...]: one pass, combined by Spark.
 

@@ -275,5 +275,5 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int = 42) -> D
     Unlike ``DataFrame.sample`` the choice does not depend on partitioning or
     row order, so reruns keep exactly the same rows.
     """
-    u = (F.xxhash64(F.lit(seed), F.col(key)) & F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
+    u = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
     return df.where(u < F.lit(fraction))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursecast.operators.features import (CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES, TARGETS,
                                            fit_encoder)
-from coursecast.operators.models import fit_lasso, importance_of, make_estimator
+from coursecast.operators.models import LINEAR_MODELS, fit_linear_models, importance_of, make_estimator
 
 
 def full_data_fits(spark: SparkSession, training: DataFrame, name: str) -> DataFrame:
@@ -21,10 +21,11 @@ def full_data_fits(spark: SparkSession, training: DataFrame, name: str) -> DataF
             *[f"{c}__idx" for c in CATEGORICAL_FEATURES]]
     enc = encoder.transform(training).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if name == "Lasso":
+        if name in LINEAR_MODELS:
             indexer = next(st for st in encoder.stages if st.__class__.__name__ == "StringIndexerModel")
-            models = fit_lasso(enc, TARGETS, 0.1, NUMERIC_FEATURES, CATEGORICAL_FEATURES,
-                               [len(lv) for lv in indexer.labelsArray])
+            fitted = fit_linear_models(enc, TARGETS, NUMERIC_FEATURES, CATEGORICAL_FEATURES,
+                                       [len(lv) for lv in indexer.labelsArray], names=(name,))
+            models = {t: fitted[(name, t)] for t in TARGETS}
         else:
             models = {t: make_estimator(name, enc, t).fit(enc) for t in TARGETS}
         parts = []

@@ -406,8 +406,10 @@ def model_save_load_round_trip(spark, data_dir):
     for target, bundle in models.items():
         save_bundle(spark, store, bundle)
         again = load_bundle(spark, store, target)
-        before = scenarios.predict(bundle.model, training.select(KEY, *bundle.features), bundle.features, "prediction")
+        before = scenarios.predict(bundle.model, training.select(KEY, *bundle.features), bundle.features,
+                                   "_in_memory")
         after = scenarios.predict(again.model, before, again.features, "reloaded_prediction")
+        after = after.withColumnRenamed("_in_memory", "prediction")
         parts.append(after.select(F.lit(target).alias("target"), KEY,
                                   F.lit(again.model_name).alias("model_name"),
                                   F.lit(",".join(again.features)).alias("features"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from coursecast.operators.features import (CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES,
                                            TARGETS, fit_encoder, holdout_split,
                                            model_training_data, slot_names)
-from coursecast.operators.models import (MODEL_NAMES, LinearFit, fit_lasso, importance_of,
+from coursecast.operators.models import (LINEAR_MODELS, MODEL_NAMES, LinearFit, fit_linear_models, importance_of,
                                          make_estimator, regression_metrics, select_winners)
 from coursecast.session import checkpoint_root
 from coursecast.sources.model_store import ModelBundle, bundle_exists, load_bundle, save_bundle
@@ -57,12 +57,11 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     indexer = next(st for st in encoder.stages if st.__class__.__name__ == "StringIndexerModel")
     levels = [len(lv) for lv in indexer.labelsArray]
     try:
-        lasso = fit_lasso(enc_train,
-                          TARGETS, 0.1, NUMERIC_FEATURES, CATEGORICAL_FEATURES, levels)
+        linear = fit_linear_models(enc_train, TARGETS, NUMERIC_FEATURES, CATEGORICAL_FEATURES, levels)
         for target in TARGETS:
             for name in MODEL_NAMES:
-                if name == "Lasso":
-                    model = lasso[target]
+                if name in LINEAR_MODELS:
+                    model = linear[(name, target)]
                 else:
                     model = make_estimator(name, enc_train, target).fit(enc_train)
                 fitted[(target, name)] = model
