@@ -7,9 +7,13 @@ from pyspark.sql.types import StructType
 
 from coursecast.sources.schemas import COURSE_FACTS
 
+# NULL is written as the conventional \N marker so that it stays distinct from
+# an empty string (written as a quoted ""); a string whose whole value is \N
+# would read back as NULL.
+NULL_MARKER = "\\N"
+
 # CSV options that keep every string intact on a round trip: RFC 4180 quote
-# doubling, no white-space trimming, records may span lines, NULL is an empty
-# unquoted field and an empty string is a quoted "".
+# doubling, no white-space trimming, records may span lines.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -17,8 +21,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARKER,
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
