@@ -117,9 +117,14 @@ def course_totals(month_totals: DataFrame) -> DataFrame:
                  F.count("MonthEnd").alias("active_months")))
 
 
-def course_dimension(courses: DataFrame) -> DataFrame:
-    """Distinct catalog rows keyed by CourseID with their delivery count."""
-    return with_copies(courses.select("CourseID", *COURSE_ATTRIBUTES), "CourseID")
+def course_dimension(courses: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+    """Distinct catalog rows keyed by CourseID with their delivery count.
+
+    Only ``attributes`` are carried (all catalog attributes by default), so
+    a job that does not need the long course names never shuffles them.
+    """
+    cols = COURSE_ATTRIBUTES if attributes is None else attributes
+    return with_copies(courses.select("CourseID", *cols), "CourseID")
 
 
 def _course_copies() -> Column:
@@ -142,7 +147,7 @@ def course_sales(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
               .groupBy("CourseID")
               .agg(F.sum(money_units(F.col("Amount"))).alias("amount_units"),
                    F.count("Amount").alias("amount_n")))
-    return course_sales_from_totals(ledger, course_dimension(courses))
+    return course_sales_from_totals(ledger, course_dimension(courses, []))
 
 
 def teacher_averages_from_totals(totals: DataFrame) -> DataFrame:
@@ -163,7 +168,7 @@ def course_teacher_averages(enrollments: DataFrame, courses: DataFrame,
     totals = course_totals(course_teacher_month_totals(enrollments, teachers))
     m = _course_copies()
     return (teacher_averages_from_totals(totals)
-            .join(course_dimension(courses).select("CourseID", "copies"), "CourseID", "left")
+            .join(course_dimension(courses, []), "CourseID", "left")
             .select("CourseID", "AvgTeacherRating", "AvgExperience",
                     (F.col("TeacherRows") * m).alias("TeacherRows")))
 
@@ -172,7 +177,7 @@ def monthly_course_enrollments(enrollments: DataFrame, courses: DataFrame,
                                teachers: DataFrame) -> DataFrame:
     """Enrollment rows per course and calendar month (MonthEnd = the month's last day)."""
     months = course_teacher_month_totals(enrollments, teachers).where(F.col("MonthEnd").isNotNull())
-    return (months.join(course_dimension(courses).select("CourseID", "copies"), "CourseID", "left")
+    return (months.join(course_dimension(courses, []), "CourseID", "left")
             .select("CourseID", "MonthEnd", (F.col("rows") * _course_copies()).alias("Enrollments")))
 
 
@@ -181,7 +186,7 @@ def avg_monthly_enrollments(enrollments: DataFrame, courses: DataFrame,
     """Mean rows per active month per course, and how many months were active."""
     totals = course_totals(course_teacher_month_totals(enrollments, teachers))
     return (totals.where(F.col("active_months") > 0)
-            .join(course_dimension(courses).select("CourseID", "copies"), "CourseID", "left")
+            .join(course_dimension(courses, []), "CourseID", "left")
             .select("CourseID",
                     (F.col("monthly_rows") * _course_copies()).alias("MonthlyEnrollments"),
                     F.col("active_months").alias("ActiveMonths")))
@@ -216,7 +221,7 @@ def course_facts_from_state(month_totals: DataFrame, courses: DataFrame,
                             keep_units: bool = False) -> DataFrame:
     """Facts from the additive (CourseID, MonthEnd) ledger state and the catalog."""
     totals = course_totals(month_totals)
-    course_dim = course_dimension(courses)
+    course_dim = course_dimension(courses, [c for c in COURSE_ATTRIBUTES if c != "CourseName"])
     m = _course_copies()
     units = F.coalesce(F.col("amount_units"), F.lit(0)) * m
     facts = (totals.join(course_dim, "CourseID", "left")

@@ -68,7 +68,7 @@ def prepare_course_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     state = spark.read.parquet(f"{out}/ledger_state")
     result = prepare.course_facts_from_state(state, courses)
     files.write_csv(result, f"{out}/course_facts_csv")
-    course_copies = prepare.course_dimension(courses).select("CourseID", "copies")
+    course_copies = prepare.course_dimension(courses, [])
     joined_rows = (state.join(course_copies, "CourseID", "left")
                    .agg(F.sum(F.col("rows") * F.coalesce("copies", F.lit(1)))).first()[0])
     written = files.read_csv(spark, f"{out}/course_facts_csv")
@@ -111,7 +111,7 @@ def monthly_category_enrollments(spark: SparkSession, data_dir: str) -> DataFram
     """Dated enrollment rows, revenue and selling courses per category and month."""
     enrollments, courses, teachers = read_core(spark, data_dir)
     months = prepare.course_teacher_month_totals(enrollments, teachers).where(F.col("MonthEnd").isNotNull())
-    dim = prepare.course_dimension(courses).select("CourseID", "CourseCategory", "copies")
+    dim = prepare.course_dimension(courses, ["CourseCategory"])
     m = F.coalesce(F.col("copies"), F.lit(1))
     # (CourseID, MonthEnd) is unique in the monthly totals, so counting rows per
     # (category, month) counts distinct courses.
@@ -131,7 +131,7 @@ def enrollments_by_experience_bucket(spark: SparkSession, data_dir: str) -> Data
                    F.sum(F.round(F.col("Amount") * 100).cast("long")).alias("units"),
                    F.count("Amount").alias("paid")))
     teacher_dim = prepare.with_copies(teachers.select("TeacherID", "YearsOfExperience"), "TeacherID")
-    course_dim = prepare.course_dimension(courses).select("CourseID", F.col("copies").alias("ccopies"))
+    course_dim = prepare.course_dimension(courses, []).withColumnRenamed("copies", "ccopies")
     w = F.coalesce(F.col("copies"), F.lit(1)) * F.coalesce(F.col("ccopies"), F.lit(1))
     paired = (ledger.join(teacher_dim, "TeacherID", "left").join(course_dim, "CourseID", "left")
               .withColumn("ExperienceBucket", bins.experience_bucket(F.col("YearsOfExperience"))))
@@ -280,7 +280,7 @@ def facts_correlation_matrix(spark, data_dir):
 
 
 def _with_course_names(spark, data_dir, top: DataFrame) -> DataFrame:
-    names = prepare.course_dimension(read_table(spark, data_dir, "courses")).select("CourseID", "CourseName")
+    names = prepare.course_dimension(read_table(spark, data_dir, "courses"), ["CourseName"]).drop("copies")
     # ``top`` has at most k rows, so it is the broadcast side.
     return F.broadcast(top).join(names, "CourseID", "left")
 

@@ -37,7 +37,7 @@ def course_facts_table(root: str, courses: DataFrame, teachers: DataFrame) -> Ke
 
 def course_sales_table(root: str, courses: DataFrame) -> KeyedStateTable:
     """Per-course money state; the sales table is upserted for the courses a batch touched."""
-    course_dim = prepare.course_dimension(courses)
+    course_dim = prepare.course_dimension(courses, [])
 
     def delta(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("CourseID").isNotNull()).groupBy("CourseID")
@@ -51,7 +51,7 @@ def course_sales_table(root: str, courses: DataFrame) -> KeyedStateTable:
 
 def monthly_enrollments_table(root: str, courses: DataFrame, teachers: DataFrame) -> KeyedStateTable:
     """Rows per (CourseID, MonthEnd), upserted per touched month; late rows update old months."""
-    copies = prepare.course_dimension(courses).select("CourseID", "copies")
+    copies = prepare.course_dimension(courses, [])
 
     def delta(batch: DataFrame) -> DataFrame:
         return (prepare.course_teacher_month_totals(batch, teachers)
@@ -68,7 +68,7 @@ def monthly_enrollments_table(root: str, courses: DataFrame, teachers: DataFrame
 
 def category_revenue_table(root: str, courses: DataFrame) -> KeyedStateTable:
     """Per-course money state rolled up to categories (rebuilt: a category spans many keys)."""
-    course_dim = prepare.course_dimension(courses).select("CourseID", "CourseCategory", "copies")
+    course_dim = prepare.course_dimension(courses, ["CourseCategory"])
 
     def delta(batch: DataFrame) -> DataFrame:
         return (batch.where(F.col("CourseID").isNotNull()).groupBy("CourseID")
