@@ -50,7 +50,7 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     slots = slot_names(encoder)
     keep = [KEY, *TARGETS, "features", *[f"{c}__z" for c in NUMERIC_FEATURES],
             *[f"{c}__idx" for c in CATEGORICAL_FEATURES]]
-    enc_train = encoder.transform(train).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_train = right_sized(encoder.transform(train).select(*keep), data).persist(StorageLevel.MEMORY_AND_DISK)
     enc_test = encoder.transform(test).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     fitted: dict[tuple[str, str], object] = {}
     parts = []
@@ -100,6 +100,18 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     return TrainingResult(board, predictions, bundles, model_dir)
 
 
+# Rows per partition of the cached, encoded training set.  Iterative learners
+# (boosting runs hundreds of small jobs) pay scheduling cost per task, so the
+# partition count follows the row count instead of the shuffle default.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def right_sized(df: DataFrame, rows_source: DataFrame) -> DataFrame:
+    n = rows_source.count()
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    return df.repartition(parts)
+
+
 def model_dir_for(spark: SparkSession, data_dir: str) -> str:
     """The model store of a data folder under the session's checkpoint root."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
