@@ -215,7 +215,13 @@ def lasso_from_gram(gram: "np.ndarray", label_index: int, n_slots: int, alpha: f
     cxy = gram[1:1 + n_slots, label_index] / n - mu * ybar
     w = np.zeros(n_slots)
     diag = np.diag(cov).copy()
-    for _ in range(max_sweeps):
+    var_y = gram[label_index, label_index] / n - ybar * ybar
+
+    def objective(v):
+        return 0.5 * (var_y - 2 * cxy @ v + v @ cov @ v) + alpha * np.abs(v).sum()
+
+    last = objective(w)
+    for sweep in range(max_sweeps):
         biggest = 0.0
         for j in range(n_slots):
             if diag[j] <= 0:
@@ -226,6 +232,13 @@ def lasso_from_gram(gram: "np.ndarray", label_index: int, n_slots: int, alpha: f
             w[j] = new
         if biggest <= tol * max(1.0, float(np.max(np.abs(w)))):
             break
+        if sweep % 25 == 24:
+            now = objective(w)
+            # Collinear one-hot blocks can keep moving weights along a flat
+            # direction long after the objective (and the fitted values) settle.
+            if last - now <= 1e-15 * max(1.0, abs(now)):
+                break
+            last = now
     return float(ybar - mu @ w), w
 
 
