@@ -3,8 +3,8 @@
 The corpus is read once.  Each block of texts lists its distinct word pairs;
 every pair goes to the shard of its context, where the counts of all blocks meet
 in a trie: a level of contexts, rising pointers, and a level of followers that
-are searched relative to their context.  The shard answers each block with a one-
-byte code per pair, and the block's texts are scored from those answers.  No
+are searched relative to their context.  The shard answers each block with a short
+code per pair, and the block's texts are scored from those answers.  No
 part of the model is ever in one place, so it may grow with the corpus.
 
 The probability of a word after another is (pairs + M * P(word)) / (context + M):
@@ -40,13 +40,13 @@ _ANSWER_SCHEMA = pa.schema([("_block", pa.string()), ("_shard", pa.int32()), ("w
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
-    """One-byte codes for counts: exact up to 64, then in steps of about 12 %."""
-    large = 64 + np.round(np.log(np.maximum(counts, 64) / 64) / np.log(1.12))
-    return np.where(counts <= 64, counts, np.minimum(255, large)).astype(np.uint8)
+    """Two-byte codes for counts: exact up to 1,024, then in steps of 1 %."""
+    large = 1024 + np.round(np.log(np.maximum(counts, 1024) / 1024) / np.log(1.01))
+    return np.where(counts <= 1024, counts, large).astype(np.uint16)
 
 
 def restored(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes <= 64, codes, 64 * 1.12 ** (codes.astype(float) - 64))
+    return np.where(codes <= 1024, codes, 1024 * 1.01 ** np.maximum(0, codes.astype(float) - 1024))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -93,7 +93,7 @@ class Trie:
         """Codes of pairs, 0 where unseen: rising contexts with ``fanout`` rising followers each."""
         number, held = self.contexts.successors(contexts)
         number, held = np.repeat(number, fanout), np.repeat(held, fanout)
-        codes = np.zeros(len(followers), dtype=np.uint8)
+        codes = np.zeros(len(followers), dtype=np.uint16)
         place, found = self.followers.successors(number[held].astype(np.uint64) << np.uint64(40) | followers[held])
         at = np.flatnonzero(held)[found]
         codes[at] = self.codes[place[found]]
@@ -143,10 +143,10 @@ def _split_blocks(shards: int, common: np.ndarray):
                     if own.start == own.stop and not len(these):
                         continue
                     contexts, fanout = np.unique(context[these], return_counts=True)
-                    table.append({"_block": block, "_shard": shard, "words": words[own].tobytes(),
-                                  "word_counts": word_counts[own].tobytes(), "contexts": contexts.tobytes(),
-                                  "fanout": fanout.astype(np.uint32).tobytes(), "followers": _packed(_short(follower[these]), 5),
-                                  "pair_counts": pair_counts[these].tobytes()})
+                    table.append({"_block": block, "_shard": shard, "words": _packed(words[own], 8),
+                                  "word_counts": _packed(word_counts[own], 4), "contexts": _packed(contexts, 8),
+                                  "fanout": _packed(fanout, 4), "followers": _packed(_short(follower[these]), 5),
+                                  "pair_counts": _packed(pair_counts[these], 4)})
                 kept = batch.slice(rows.start, rows.stop - rows.start).select(range(2, batch.num_columns))
                 table.append({"_block": block, "keys": kept.serialize().to_pybytes(), "tokens": _packed(number, 4),
                               "texts": counts.astype(np.uint32).tobytes(),
@@ -160,23 +160,23 @@ def _answer(table: pa.Table) -> pa.Table:
     """Add up the counts of one shard over all blocks, build its trie, and look up every block's words and pairs."""
     rows = table.to_pylist()
 
-    def column(name: str, kind: str) -> list[np.ndarray]:
-        return [np.frombuffer(r[name], dtype=kind) for r in rows]
+    def column(name: str, width: int) -> list[np.ndarray]:
+        return [_unpacked(r[name], width) for r in rows]
 
-    words, contexts, fanout = column("words", "u8"), column("contexts", "u8"), column("fanout", "u4")
-    followers = [_unpacked(r["followers"], 5) for r in rows]
+    words, contexts, fanout, followers = column("words", 8), column("contexts", 8), column("fanout", 4), column("followers", 5)
+    fanout = [f.astype(np.int64) for f in fanout]
     known, at = np.unique(np.concatenate(words), return_inverse=True)
-    totals = np.bincount(at, np.concatenate(column("word_counts", "u4")), len(known)).astype(np.int64)
+    totals = np.bincount(at, np.concatenate(column("word_counts", 4)), len(known)).astype(np.int64)
 
     distinct = np.unique(np.concatenate(contexts))
     number = np.concatenate([np.repeat(np.searchsorted(distinct, c), f) for c, f in zip(contexts, fanout, strict=True)])
     pairs, at = np.unique(number.astype(np.uint64) << np.uint64(40) | np.concatenate(followers), return_inverse=True)
-    counts = np.bincount(at, np.concatenate(column("pair_counts", "u4")), len(pairs))
+    counts = np.bincount(at, np.concatenate(column("pair_counts", 4)), len(pairs))
     pairs, counts = pairs[counts > 0], counts[counts > 0]
     trie = Trie(distinct[(pairs >> np.uint64(40)).astype(np.int64)], pairs & np.uint64((1 << 40) - 1), counts)
 
-    out = [{"_block": r["_block"], "_shard": r["_shard"], "word_counts": totals[np.searchsorted(known, w)].astype("<i8").tobytes(),
-            "pair_codes": trie.lookup(c, f, n).tobytes(), "n_tokens": 0, "n_words": 0}
+    out = [{"_block": r["_block"], "_shard": r["_shard"], "word_counts": _packed(totals[np.searchsorted(known, w)], 8),
+            "pair_codes": _packed(trie.lookup(c, f, n), 2), "n_tokens": 0, "n_words": 0}
            for r, w, c, f, n in zip(rows, words, contexts, fanout, followers, strict=True)]
     out[0] |= {"n_tokens": int(totals.sum()), "n_words": int((totals > 0).sum())}
     return pa.Table.from_pylist(out, schema=_ANSWER_SCHEMA)
@@ -188,16 +188,16 @@ def _score_block(keys: pa.Schema, schema: pa.Schema, n_tokens: int, n_words: int
         block = blocks.to_pylist()[0]
         answers = sorted(answers.to_pylist(), key=lambda r: r["_shard"])
         tokens = _unpacked(block["tokens"], 4).astype(np.int64)
-        by_shard = [np.frombuffer(r["word_counts"], dtype="<i8") for r in answers]
+        by_shard = [_unpacked(r["word_counts"], 8).astype(np.int64) for r in answers]
         counts = np.concatenate(by_shard)
         home = np.repeat([r["_shard"] for r in answers], [len(c) for c in by_shard])
         common = np.zeros(len(counts), dtype=bool)
         common[np.frombuffer(block["common"], dtype=np.uint32)] = True
         pairs, pair = distinct_pairs(tokens, len(counts))
         context, word = pairs // len(counts), pairs % len(counts)
-        codes = np.empty(len(pairs), dtype=np.uint8)
+        codes = np.empty(len(pairs), dtype=np.uint64)
         codes[np.argsort(np.where(common[context], home[word], home[context]), kind="stable")] = np.concatenate(
-            [np.frombuffer(r["pair_codes"], dtype=np.uint8) for r in answers])
+            [_unpacked(r["pair_codes"], 2) for r in answers])
         single = (counts + ADDED) / (n_tokens + ADDED * (n_words + 1))
         smoothed = np.log10((restored(codes) + PRIOR * single[word]) / (counts[context] + PRIOR))
         sizes = np.frombuffer(block["texts"], dtype=np.uint32).astype(np.int64)
