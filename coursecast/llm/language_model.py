@@ -106,12 +106,14 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, width: int) -> bytes:
-    """The ``width`` low bytes of each number, byte by byte, which compresses well."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    """The ``width`` low bytes of each number, byte by byte and compressed, after their size."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, width: int) -> np.ndarray:
-    columns = np.frombuffer(data, dtype=np.uint8).reshape(width, -1)
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    columns = np.frombuffer(planes, dtype=np.uint8).reshape(width, -1)
     out = np.zeros((columns.shape[1], 8), dtype=np.uint8)
     out[:, :width] = columns.T
     return out.view("<u8").ravel()
