@@ -17,4 +17,4 @@ def bounded_sample(rows: DataFrame, stratum: str, key: Column, per_stratum: int)
     rows = rows.where(F.col(stratum).isNotNull()).withColumn("_rank", F.xxhash64(key, F.lit(1)))
     chosen = (rows.groupBy(stratum, F.pmod(F.xxhash64(key), F.lit(per_stratum)).alias("_cell"))
               .agg(F.min("_rank").alias("_rank")).select("_rank").distinct())
-    return rows.join(chosen, "_rank", "left_semi")
+    return rows.join(F.broadcast(chosen), "_rank", "left_semi")  # at most per_stratum numbers a stratum

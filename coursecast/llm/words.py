@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
@@ -147,6 +147,8 @@ def with_text_results(docs: DataFrame, compute: Callable[..., dict], fields: str
             new = [pa.array(found[f], type=t) for f, t in zip(added.names, types, strict=True)]
             old = [batch.column(batch.schema.get_field_index(c)) for c in names]
             yield pa.RecordBatch.from_arrays(old + new, names=names + added.names)
+            del batch, found, new, old
+            pa.default_memory_pool().release_unused()
 
     return docs.select(*dict.fromkeys([*names, text, *beside])).mapInArrow(run, schema)
 
