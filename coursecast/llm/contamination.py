@@ -229,4 +229,4 @@ def _search(docs: DataFrame, shared, keep: list[str], text: str, last: bool) ->
               "contaminated": "boolean"} if last else {"_spans": "string", "_items": "array<string>"})
     fields = list(types)
     return with_text_results(docs, run, ", ".join(f"{k} {v}" for k, v in types.items()),
-                             keep if last else [*keep, text], text, ("_spans", "_items"))
+                             keep if last else list(dict.fromkeys([*keep, text])), text, ("_spans", "_items"))
