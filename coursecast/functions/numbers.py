@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 MONEY_SCALE = 2
 
 
+# Decimal or exponent notation.  A cast alone would also take "12d", "5f" and "0x1p3".
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(col: Column) -> Column:
     """Floating NaN becomes NULL, so that comparisons and aggregates skip it."""
     return F.when(~F.isnan(col), col)
@@ -23,7 +27,8 @@ def parse_number_text(col: Column) -> Column:
     (``120``, `` 75.5 ``, ``1.200000e+02``).  Thousands separators and words
     (``1,200``, ``n/a``, ``--``) are junk.
     """
-    value = F.trim(col).try_cast("double")
+    plain = F.trim(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    value = F.when(plain.rlike(PLAIN_NUMBER), plain.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(finite, value).otherwise(F.lit(0.0))
 
@@ -38,5 +43,5 @@ def units_to_money(units: Column, scale: int = MONEY_SCALE) -> Column:
 
 
 def truncate_toward_zero(col: Column) -> Column:
-    """Cut a double toward zero into a BIGINT (3.9 -> 3, -3.9 -> -3)."""
-    return col.cast("long")
+    """Cut a double toward zero into a BIGINT (3.9 -> 3, -3.9 -> -3); NULL where none fits."""
+    return col.try_cast("long")

@@ -20,8 +20,6 @@ CATEGORICAL_FEATURES = ["CourseCategory", "CourseType", "CourseLevel", "PriceBan
                         "DurationBucket", "RatingTier"]
 FEATURES = NUMERIC_FEATURES + CATEGORICAL_FEATURES
 TARGETS = ["EnrollmentCount", "CourseRevenue"]
-# Columns of the fact table that would leak the targets (or identify rows).
-LEAKAGE = ["CourseName", "CategoryRevenue", "MonthlyEnrollments", "AvgRevenuePerEnrollment"]
 
 # A missing category is its own level; this stand-in sorts after every real
 # level, so the NULL slot comes last in each one-hot block.

@@ -44,20 +44,39 @@ def _label_scale(train: DataFrame, label: str) -> tuple[float, int]:
 
 
 def make_estimator(name: str, train: DataFrame, label: str, features: str = "features",
-                   prediction: str = "prediction", seed: int = 42):
-    """An unfitted MLlib estimator for candidate ``name`` on ``label``."""
+                   prediction: str = "prediction", seed: int = 42, max_bins: int = 64):
+    """An unfitted MLlib estimator for candidate ``name`` on ``label``.
+
+    Trees choose among at most ``max_bins - 1`` split points a feature.  The
+    first boosted tree has full weight, the others the learning rate 0.1.
+    """
     common = dict(featuresCol=features, labelCol=label, predictionCol=prediction)
     if name in LINEAR_MODELS:
         raise ValueError("linear models are solved from Gram statistics; use fit_linear_models")
     if name == "RandomForest":
         return RandomForestRegressor(numTrees=100, maxDepth=5, featureSubsetStrategy="all",
-                                     subsamplingRate=1.0, bootstrap=True, seed=seed, **common)
+                                     subsamplingRate=1.0, bootstrap=True, maxBins=max_bins, seed=seed, **common)
     if name == "GradientBoosting":
-        return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, seed=seed,
+        return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.05, maxBins=max_bins, seed=seed,
                             featureSubsetStrategy="all", **common)
     raise ValueError(f"unknown model {name!r}")
 
 
+FOREST_PARTITIONS = 32
+BOOSTING_ROWS = 200_000
+
+
+def in_fixed_order(rows: DataFrame, name: str, key: str) -> DataFrame:
+    """Rows dealt by key and sorted, so that a tree fit depends on data and seed alone.
+
+    A forest draws its samples by partition, so it has the same number of them
+    at every size.  Boosting runs hundreds of small jobs and draws none, so its
+    partitions follow the row count.
+    """
+    parts = FOREST_PARTITIONS if name == "RandomForest" else rows.count() // BOOSTING_ROWS + 1
+    return rows.repartition(parts, key).sortWithinPartitions(key)
+
+
 def regression_metrics(df: DataFrame, label: str, prediction: str,
                        group_cols: list[str] | None = None) -> DataFrame:
     """mae, rmse and r2 = 1 - SSE/SST per group (SST 0: r2 is 1 if SSE is 0, else 0)."""
@@ -239,6 +258,8 @@ def lasso_from_gram(gram: "np.ndarray", label_index: int, n_slots: int, alpha: f
             if last - now <= 1e-15 * max(1.0, abs(now)):
                 break
             last = now
+    else:
+        raise ArithmeticError(f"the lasso did not settle within {max_sweeps} sweeps")
     return float(ybar - mu @ w), w
 
 

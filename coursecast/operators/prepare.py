@@ -42,18 +42,15 @@ def with_copies(df: DataFrame, key: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("copies")))
 
 
-def enriched_enrollments(enrollments: DataFrame, courses: DataFrame,
-                         teachers: DataFrame) -> DataFrame:
+def enriched_enrollments(enrollments: DataFrame, course_dim: DataFrame, teacher_dim: DataFrame) -> DataFrame:
     """One wide row per (enrollment, catalog row, teacher row) pairing.
 
     Adds the per-row derived features: level code, price band, duration bucket,
     rating tier, experience bucket (no fills), revenue per enrollment and value
     score.  Repeated catalog or teacher rows repeat the enrollment, as in the
-    join-first recipe; it is expanded from the collapsed dimensions with
-    ``explode(array_repeat)`` so that the join itself stays one-to-one.
+    join-first recipe; it is expanded from the collapsed dimensions
+    (``course_dimension``, ``teacher_dimension``) with ``explode(array_repeat)`` so that the join itself stays one-to-one.
     """
-    course_dim = with_copies(courses.select("CourseID", *COURSE_ATTRIBUTES), "CourseID")
-    teacher_dim = with_copies(teachers.select("TeacherID", *TEACHER_ATTRIBUTES), "TeacherID")
     joined = (enrollments
               .join(course_dim.withColumnRenamed("copies", "_course_copies"), "CourseID", "left")
               .join(teacher_dim.withColumnRenamed("copies", "_teacher_copies"), "TeacherID", "left"))
@@ -87,8 +84,7 @@ def course_teacher_month_totals(enrollments: DataFrame, teachers: DataFrame) ->
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.sum(money_units(F.col("Amount"))).alias("amount_units"),
                    F.count("Amount").alias("amount_n")))
-    teacher_dim = with_copies(teachers.select("TeacherID", *TEACHER_ATTRIBUTES), "TeacherID")
-    paired = ledger.join(teacher_dim, "TeacherID", "left")
+    paired = ledger.join(teacher_dimension(teachers), "TeacherID", "left")
     w = F.coalesce(F.col("copies"), F.lit(1))
     weighted_rows = F.col("rows") * w
     return (paired.groupBy("CourseID", "MonthEnd")
@@ -127,6 +123,11 @@ def course_dimension(courses: DataFrame, attributes: list[str] | None = None) ->
     return with_copies(courses.select("CourseID", *cols), "CourseID")
 
 
+def teacher_dimension(teachers: DataFrame) -> DataFrame:
+    """Distinct teacher rows keyed by TeacherID with their delivery count."""
+    return with_copies(teachers.select("TeacherID", *TEACHER_ATTRIBUTES), "TeacherID")
+
+
 def _course_copies() -> Column:
     return F.coalesce(F.col("copies"), F.lit(1))
 
@@ -204,8 +205,7 @@ def course_first_attributes(enrollments: DataFrame, courses: DataFrame) -> DataF
             .select("CourseID", *COURSE_ATTRIBUTES))
 
 
-def course_facts(enrollments: DataFrame, courses: DataFrame, teachers: DataFrame,
-                 keep_units: bool = False) -> DataFrame:
+def course_facts(enrollments: DataFrame, courses: DataFrame, teachers: DataFrame) -> DataFrame:
     """The per-course fact table: one row per sold (non-null) CourseID, 18 columns.
 
     Revenue and counts are multiplied by the catalog copies of the course; the
@@ -213,12 +213,10 @@ def course_facts(enrollments: DataFrame, courses: DataFrame, teachers: DataFrame
     filled with the mean over courses; the category total covers courses with an
     equal, non-null category; monthly demand is the mean over active months.
     """
-    return course_facts_from_state(course_teacher_month_totals(enrollments, teachers), courses,
-                                   keep_units)
+    return course_facts_from_state(course_teacher_month_totals(enrollments, teachers), courses)
 
 
-def course_facts_from_state(month_totals: DataFrame, courses: DataFrame,
-                            keep_units: bool = False) -> DataFrame:
+def course_facts_from_state(month_totals: DataFrame, courses: DataFrame) -> DataFrame:
     """Facts from the additive (CourseID, MonthEnd) ledger state and the catalog."""
     totals = course_totals(month_totals)
     course_dim = course_dimension(courses, [c for c in COURSE_ATTRIBUTES if c != "CourseName"])
@@ -251,8 +249,7 @@ def course_facts_from_state(month_totals: DataFrame, courses: DataFrame,
            .withColumn("CategoryRevenue", units_to_money(F.col("category_units")))
            .withColumn("AvgTeacherRating", F.coalesce("AvgTeacherRating", "_fill_rating"))
            .withColumn("AvgExperience", F.coalesce("AvgExperience", "_fill_experience")))
-    extra = ["revenue_units"] if keep_units else []
-    return out.select(*FACT_COLUMNS, *extra)
+    return out.select(*FACT_COLUMNS)
 
 
 def course_category_revenue(facts: DataFrame) -> DataFrame:

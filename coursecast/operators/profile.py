@@ -24,10 +24,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
-def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
-
-
 def _unpivot_rows(df: DataFrame, names: Sequence[str], fields: Sequence[str],
                   label: str) -> DataFrame:
     """Turn a one-row frame with columns ``{name}__{field}`` into one row per name."""

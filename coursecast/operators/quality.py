@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def enrollment_check_flags(enrollments: DataFrame, courses: DataFrame,
-                           teachers: DataFrame) -> tuple[DataFrame, list[str]]:
+def enrollment_check_flags(enrollments: DataFrame, course_keys: DataFrame,
+                           teacher_keys: DataFrame) -> tuple[DataFrame, list[str]]:
     """Enrollments with one boolean column per check (True = fails), and the check names.
 
-    Key lookups join the *distinct* catalog and teacher keys, so repeated rows in
-    either table cannot fan the ledger out.  Repeated deliveries are numbered
+    ``course_keys`` and ``teacher_keys`` hold each known CourseID and TeacherID
+    once, so the joins cannot fan the ledger out; stored tables let Spark split
+    the hot course.  Repeated deliveries are numbered
     within their TransactionID (a handful of rows each) in arrival order.
     """
-    course_keys = courses.select(F.col("CourseID").alias("_ck")).distinct().withColumn("_course_known", F.lit(True))
-    teacher_keys = teachers.select(F.col("TeacherID").alias("_tk")).distinct().withColumn("_teacher_known", F.lit(True))
+    course_keys = course_keys.select(F.col("CourseID").alias("_ck")).withColumn("_course_known", F.lit(True))
+    teacher_keys = teacher_keys.select(F.col("TeacherID").alias("_tk")).withColumn("_teacher_known", F.lit(True))
     arrival = Window.partitionBy("TransactionID").orderBy("RecordedAt", "TransactionDate", "UserID",
                                                           "CourseID", "TeacherID", "Amount")
     flagged = (enrollments
@@ -39,9 +40,9 @@ def enrollment_check_flags(enrollments: DataFrame, courses: DataFrame,
     return out, list(checks)
 
 
-def quality_report(flagged: DataFrame, checks: list[str]) -> DataFrame:
-    """(check_name, failing, share) in one aggregation pass."""
-    agg = flagged.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c)).alias(c) for c in checks])
+def quality_report(failing: DataFrame, checks: list[str], rows: int) -> DataFrame:
+    """(check_name, failing, share) from the quarantined rows and the number of ``rows`` checked."""
+    agg = failing.agg(F.lit(rows).alias("_rows"), *[F.count_if(F.array_contains("failed_checks", c)).alias(c) for c in checks])
     structs = [F.struct(F.lit(c).alias("check_name"), F.col(c).alias("failing"),
                         F.try_divide(F.col(c).cast("double"), F.col("_rows").cast("double")).alias("share"))
                for c in checks]

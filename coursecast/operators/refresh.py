@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursecast.operators.prepare import course_facts_from_state
-
 STATE_KEYS = ["CourseID", "MonthEnd"]
 STATE_MEASURES = ["rows", "amount_units", "amount_n", "rating_sum", "rating_n",
                   "experience_sum", "experience_n", "teacher_rows"]
@@ -28,10 +26,6 @@ def merge_states(*states: DataFrame) -> DataFrame:
     return union.groupBy(*STATE_KEYS).agg(*[F.sum(m).alias(m) for m in STATE_MEASURES])
 
 
-def facts_from_states(courses: DataFrame, *states: DataFrame) -> DataFrame:
-    return course_facts_from_state(merge_states(*states), courses)
-
-
 def _log_path(store: str) -> str:
     return f"{store}/batches"
 

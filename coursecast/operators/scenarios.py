@@ -148,9 +148,5 @@ def best_price(sweep: DataFrame, key: str = SCENARIO_KEY) -> DataFrame:
                        F.col("best_price").isin(GRID_LOW, GRID_HIGH).alias("at_boundary"))
 
 
-def helper_columns() -> list[str]:
-    return encoded_columns()
-
-
 __all__ = ["build_scenarios", "align_features", "predict", "score_scenarios", "price_grid",
            "scenario_price_grid", "sweep_prices", "best_price", "FEATURES"]

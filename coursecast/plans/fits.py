@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursecast.operators.features import (CATEGORICAL_FEATURES, KEY, NUMERIC_FEATURES, TARGETS,
                                            fit_encoder)
-from coursecast.operators.models import LINEAR_MODELS, fit_linear_models, importance_of, make_estimator
+from coursecast.operators.models import LINEAR_MODELS, fit_linear_models, importance_of, in_fixed_order, make_estimator
 
 
 def full_data_fits(spark: SparkSession, training: DataFrame, name: str) -> DataFrame:
@@ -16,6 +16,7 @@ def full_data_fits(spark: SparkSession, training: DataFrame, name: str) -> DataF
 
     Ridge rows also carry ``coefficient_sum`` = sum of |w| of that target's fit.
     """
+    training = in_fixed_order(training, "RandomForest", KEY)
     encoder = fit_encoder(training)
     keep = [KEY, *TARGETS, "features", *[f"{c}__z" for c in NUMERIC_FEATURES],
             *[f"{c}__idx" for c in CATEGORICAL_FEATURES]]
@@ -27,7 +28,7 @@ def full_data_fits(spark: SparkSession, training: DataFrame, name: str) -> DataF
                                        [len(lv) for lv in indexer.labelsArray], names=(name,))
             models = {t: fitted[(name, t)] for t in TARGETS}
         else:
-            models = {t: make_estimator(name, enc, t).fit(enc) for t in TARGETS}
+            models = {t: make_estimator(name, enc, t).fit(in_fixed_order(enc, name, KEY)) for t in TARGETS}
         parts = []
         for target in TARGETS:
             cols = [F.lit(target).alias("target"), KEY, F.col("prediction")]

@@ -30,21 +30,31 @@ from coursecast.sources.tables import read_core, read_table
 
 log = logging.getLogger("coursecast")
 
-_FACTS: dict[tuple[str, str], str] = {}
-_MODELS: dict[tuple[str, str], dict] = {}
+_FACTS: dict[tuple[str, str, str], str] = {}
+_MODELS: dict[tuple[str, str, str], dict] = {}
 
 
-def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir.rstrip("/")
+def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), files.content_mark(spark, data_dir)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The course facts of ``data_dir``, computed once per session and stored as Parquet."""
+    """The course facts of ``data_dir``, computed once per session and state of its files, and stored as Parquet.
+
+    The monthly totals are stored first, so that the ledger is read once.
+    """
     key = _session_key(spark, data_dir)
     if key not in _FACTS:
         path = new_work_dir(spark, "course-facts")
-        prepare.course_facts(*read_core(spark, data_dir)).write.mode("overwrite").parquet(path)
-        _FACTS[key] = path
+        enrollments, courses, teachers = read_core(spark, data_dir)
+        totals = _stored(spark, prepare.course_teacher_month_totals(enrollments, teachers), f"{path}/monthly_totals")
+        prepare.course_facts_from_state(totals, courses).write.mode("overwrite").parquet(f"{path}/facts")
+        _FACTS[key] = f"{path}/facts"
     return spark.read.schema(COURSE_FACTS).parquet(_FACTS[key])
 
 
@@ -78,7 +88,12 @@ def prepare_course_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enriched_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.enriched_enrollments(*read_core(spark, data_dir))
+    """Wide enrollment rows; the collapsed dimensions are stored first, so that Spark can split the hot course's join."""
+    enrollments, courses, teachers = read_core(spark, data_dir)
+    out = new_work_dir(spark, "enriched")
+    return prepare.enriched_enrollments(
+        enrollments, _stored(spark, prepare.course_dimension(courses), f"{out}/courses"),
+        _stored(spark, prepare.teacher_dimension(teachers), f"{out}/teachers"))
 
 
 def course_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +114,7 @@ def avg_monthly_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.course_category_revenue(prepare.course_facts(*read_core(spark, data_dir)))
+    return prepare.course_category_revenue(facts(spark, data_dir))
 
 
 def course_first_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +182,11 @@ def enrollment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure counts per check; failing rows go to a quarantine table, input untouched."""
     enrollments, courses, teachers = read_core(spark, data_dir)
     out = new_work_dir(spark, "quality")
-    flagged, checks = quality.enrollment_check_flags(enrollments, courses, teachers)
-    flagged.write.mode("overwrite").parquet(f"{out}/flagged")
-    flagged = spark.read.parquet(f"{out}/flagged")
-    quality.quarantine_rows(flagged, checks, enrollments.columns).write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    return quality.quality_report(flagged, checks)
+    flagged, checks = quality.enrollment_check_flags(
+        enrollments, _stored(spark, courses.select("CourseID").distinct(), f"{out}/courses"),
+        _stored(spark, teachers.select("TeacherID").distinct(), f"{out}/teachers"))
+    failing = _stored(spark, quality.quarantine_rows(flagged, checks, enrollments.columns), f"{out}/quarantine")
+    return quality.quality_report(failing, checks, enrollments.count())
 
 
 REFRESH_CUTOFF = "2025-07-01 00:00:00"
@@ -280,9 +294,9 @@ def facts_correlation_matrix(spark, data_dir):
 
 
 def _with_course_names(spark, data_dir, top: DataFrame) -> DataFrame:
-    names = prepare.course_dimension(read_table(spark, data_dir, "courses"), ["CourseName"]).drop("copies")
-    # ``top`` has at most k rows, so it is the broadcast side.
-    return F.broadcast(top).join(names, "CourseID", "left")
+    # ``top`` has at most k rows: only their catalog rows are read with names.
+    courses = read_table(spark, data_dir, "courses").join(F.broadcast(top.select("CourseID")), "CourseID", "left_semi")
+    return top.join(prepare.course_dimension(courses, ["CourseName"]).drop("copies"), "CourseID", "left")
 
 
 def top_courses_by_revenue(spark, data_dir):

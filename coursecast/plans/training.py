@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from coursecast.operators.features import (CATEGORICAL_FEATURES, FEATURES, KEY, NUMERIC_FEATURES,
                                            TARGETS, fit_encoder, holdout_split,
                                            model_training_data, slot_names)
-from coursecast.operators.models import (LINEAR_MODELS, MODEL_NAMES, LinearFit, fit_linear_models, importance_of,
+from coursecast.operators.models import (LINEAR_MODELS, MODEL_NAMES, LinearFit, fit_linear_models, importance_of, in_fixed_order,
                                          make_estimator, regression_metrics, select_winners)
 from coursecast.session import checkpoint_root
+from coursecast.sources.files import content_mark
 from coursecast.sources.model_store import ModelBundle, bundle_exists, load_bundle, save_bundle
 
 
@@ -42,7 +44,7 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     training = model_training_data(facts)
     data = training.join(holdout_split(training), KEY)
     staged = f"{model_dir}/_training_rows"
-    data.write.mode("overwrite").parquet(staged)
+    in_fixed_order(data, "RandomForest", KEY).write.mode("overwrite").parquet(staged)
     data = spark.read.parquet(staged)
     train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
@@ -50,7 +52,7 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     slots = slot_names(encoder)
     keep = [KEY, *TARGETS, "features", *[f"{c}__z" for c in NUMERIC_FEATURES],
             *[f"{c}__idx" for c in CATEGORICAL_FEATURES]]
-    enc_train = right_sized(encoder.transform(train).select(*keep), data).persist(StorageLevel.MEMORY_AND_DISK)
+    enc_train = encoder.transform(train).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     enc_test = encoder.transform(test).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     fitted: dict[tuple[str, str], object] = {}
     parts = []
@@ -58,13 +60,17 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     levels = [len(lv) for lv in indexer.labelsArray]
     try:
         linear = fit_linear_models(enc_train, TARGETS, NUMERIC_FEATURES, CATEGORICAL_FEATURES, levels)
+        trees = [(target, name) for target in TARGETS for name in MODEL_NAMES if name not in LINEAR_MODELS]
+        ordered = {name: in_fixed_order(enc_train, name, KEY).persist() for name in {name for _, name in trees}}
+        # Each tree fit is a chain of small jobs, so they run side by side.
+        with ThreadPool(len(trees)) as pool:
+            models = pool.starmap(lambda target, name: make_estimator(name, ordered[name], target).fit(ordered[name]), trees)
+        fitted = dict(zip(trees, models, strict=True)) | {(target, name): model for (name, target), model in linear.items()}
+        for rows in ordered.values():
+            rows.unpersist()
         for target in TARGETS:
             for name in MODEL_NAMES:
-                if name in LINEAR_MODELS:
-                    model = linear[(name, target)]
-                else:
-                    model = make_estimator(name, enc_train, target).fit(enc_train)
-                fitted[(target, name)] = model
+                model = fitted[(target, name)]
                 parts.append(model.transform(enc_test).select(
                     F.lit(target).alias("target"), F.lit(name).alias("model"), KEY,
                     F.col(target).cast("double").alias("label"), F.col("prediction")))
@@ -100,21 +106,9 @@ def train_demand_revenue_models(spark: SparkSession, facts: DataFrame, model_dir
     return TrainingResult(board, predictions, bundles, model_dir)
 
 
-# Rows per partition of the cached, encoded training set.  Iterative learners
-# (boosting runs hundreds of small jobs) pay scheduling cost per task, so the
-# partition count follows the row count instead of the shuffle default.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def right_sized(df: DataFrame, rows_source: DataFrame) -> DataFrame:
-    n = rows_source.count()
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    return df.repartition(parts)
-
-
 def model_dir_for(spark: SparkSession, data_dir: str) -> str:
-    """The model store of a data folder under the session's checkpoint root."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """The model store of a data folder's present files under the session's checkpoint root."""
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {content_mark(spark, data_dir)}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/models-{tag}"
 
 

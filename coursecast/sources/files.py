@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursecast.sources.schemas import COURSE_FACTS
@@ -40,3 +41,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType = COURSE_FACTS)
 def land_table(df: DataFrame, path: str) -> None:
     """Write a typed table as Parquet, replacing earlier output."""
     df.write.mode("overwrite").parquet(path)
+
+
+def content_mark(spark: SparkSession, data_dir: str) -> str:
+    """A mark that changes when any Parquet file under ``data_dir`` is added, removed or rewritten.
+
+    Reads names, sizes and times only.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+              .load(data_dir).select(F.xxhash64("path", "length", "modificationTime").alias("mark")))
+    row = listed.agg(F.count("*"), F.bit_xor("mark")).first()
+    return f"{row[0]}-{row[1]}"
