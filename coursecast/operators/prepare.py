@@ -254,3 +254,41 @@ def course_facts_from_state(month_totals: DataFrame, courses: DataFrame) -> Data
 
 def course_category_revenue(facts: DataFrame) -> DataFrame:
     return facts.select("CourseID", "CourseCategory", "CourseRevenue", "CategoryRevenue")
+
+
+def learner_country_demand(enrollments: DataFrame, learners: DataFrame) -> DataFrame:
+    """Enrollments, revenue and learners per country, spelled in upper case without surrounding white space.
+
+    A NULL, blank or unknown country is the one row with a NULL Country.  The
+    ledger is added up by learner first, so a busy learner is one row of the join.
+    """
+    by_learner = (enrollments.groupBy("UserID")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.sum(money_units(F.col("Amount"))).alias("units")))
+    plain = F.upper(F.regexp_replace("Country", r"^\s+|\s+$", ""))
+    homes = learners.select("UserID", F.when(plain != "", plain).alias("Country"))
+    return (by_learner.join(homes, "UserID", "left").groupBy("Country")
+            .agg(F.sum("rows").alias("Enrollments"),
+                 units_to_money(F.coalesce(F.sum("units"), F.lit(0))).alias("Revenue"),
+                 F.count("UserID").alias("Learners")))
+
+
+def teacher_facts(enrollments: DataFrame, courses: DataFrame, teachers: DataFrame) -> DataFrame:
+    """One row per teacher who taught an enrollment: demand, revenue, courses and mean course rating.
+
+    Every repeated catalog or teacher row counts its enrollments again, as in
+    the course facts.  Unknown teachers and courses are kept; nothing is filled.
+    """
+    ledger = (enrollments.where(F.col("TeacherID").isNotNull()).groupBy("TeacherID", "CourseID")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count("Amount").alias("paid"),
+                   F.sum(money_units(F.col("Amount"))).alias("units")))
+    known = course_dimension(courses, ["CourseRating"])
+    rows = F.col("rows") * _course_copies()
+    rated = F.when(F.col("CourseRating").isNotNull(), rows)
+    totals = (ledger.join(known, "CourseID", "left").groupBy("TeacherID")
+              .agg(F.sum(rows).alias("rows"), F.sum(F.col("paid") * _course_copies()).alias("paid"),
+                   F.sum(F.col("units") * _course_copies()).alias("units"), F.count("CourseID").alias("Courses"),
+                   F.try_divide(F.sum(rated * F.col("CourseRating")), F.sum(rated)).alias("AvgCourseRating")))
+    return totals.join(teacher_dimension(teachers), "TeacherID", "left").select(
+        "TeacherID", "TeacherRating", "YearsOfExperience",
+        (F.col("rows") * _course_copies()).alias("Enrollments"), (F.col("paid") * _course_copies()).alias("PaidEnrollments"),
+        units_to_money(F.coalesce("units", F.lit(0)) * _course_copies()).alias("TeacherRevenue"), "Courses", "AvgCourseRating")

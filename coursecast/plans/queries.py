@@ -96,6 +96,19 @@ def enriched_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
         _stored(spark, prepare.teacher_dimension(teachers), f"{out}/teachers"))
 
 
+def learner_country_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.learner_country_demand(read_table(spark, data_dir, "enrollments"), read_table(spark, data_dir, "learners"))
+
+
+def teacher_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.teacher_facts(*read_core(spark, data_dir))
+
+
+def preview_course_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five course facts with the lowest CourseID, in order."""
+    return facts(spark, data_dir).orderBy("CourseID").limit(5)
+
+
 def course_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.course_sales(read_table(spark, data_dir, "enrollments"),
                                 read_table(spark, data_dir, "courses"))
