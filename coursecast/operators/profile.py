@@ -12,12 +12,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 # Relative rank error of approximate quantiles is 1/APPROX_ACCURACY.
 APPROX_ACCURACY = 10000
+# Slices into which exact quantiles cut a group's values.
+SLICES = 256
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -59,10 +63,51 @@ def null_counts(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
-def _quantile(col: Column, p: float | list[float], exact: bool) -> Column:
-    if exact:
-        return F.percentile(col, p)
-    return F.percentile_approx(col, p, APPROX_ACCURACY)
+def grouped_quantiles(rows: DataFrame, group: str, value: str, probabilities: Sequence[float],
+                      exact: bool = True) -> DataFrame:
+    """``group`` and ``q``, the quantiles of the non-null ``value`` in each non-null group.
+
+    Exact ones interpolate linearly between order statistics.  Approximate
+    quantiles cut each group's distinct values into even slices, the row counts
+    of the slices tell which of them hold the wanted ranks, and only those are
+    sorted: no task sees a whole group.  The cuts decide the balance of the
+    work, never the result.
+    """
+    rows = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, F.col(value).alias("_x"))
+    if not exact:
+        return rows.groupBy(group).agg(F.percentile_approx("_x", list(probabilities), APPROX_ACCURACY).alias("q"))
+    cuts = rows.groupBy(group).agg(
+        F.percentile_approx("_x", [i / SLICES for i in range(1, SLICES)], APPROX_ACCURACY).alias("_cuts"))
+    sliced = (rows.groupBy(group, "_x").agg(F.count(F.lit(1)).alias("_times")).join(cuts, group)
+              .withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col("_x")))).drop("_cuts"))
+    # The windows over slices see at most SLICES rows of a group.
+    slices = (sliced.groupBy(group, "_slice").agg(F.sum("_times").alias("_rows"))
+              .withColumn("_upto", F.sum("_rows").over(Window.partitionBy(group).orderBy("_slice")))
+              .withColumn("_n", F.sum("_rows").over(Window.partitionBy(group))))
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("place"))
+                       for i, p in enumerate(probabilities)])
+    wanted = (slices.select("*", F.inline(places))
+              .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("_rank"))
+              .where((F.col("_rank") < F.col("_upto")) & (F.col("_rank") >= F.col("_upto") - F.col("_rows")))
+              .select(group, "_slice", "i", "place", "_rank", (F.col("_upto") - F.col("_rows")).alias("_before")))
+    inside = Window.partitionBy(group, "_slice").orderBy("_x")
+    ranked = (sliced.join(wanted.select(group, "_slice").distinct(), [group, "_slice"], "left_semi")
+              .withColumn("_last", F.sum("_times").over(inside)))
+    place_inside = F.col("_rank") - F.col("_before")
+    found = (ranked.join(wanted, [group, "_slice"])
+             .where((place_inside < F.col("_last")) & (place_inside >= F.col("_last") - F.col("_times")))
+             .groupBy(group, "i", "place").agg(F.min("_x").alias("_low"), F.max("_x").alias("_high")))
+    part = F.col("place") - F.floor("place")
+    between = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        (1 - part) * F.col("_low") + part * F.col("_high"))
+    in_order = F.array_sort(F.collect_list(F.struct("i", between.alias("x"))))
+    return found.groupBy(group).agg(F.transform(in_order, lambda entry: entry["x"]).alias("q"))
+
+
+def _column_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name`` and ``x`` for every value of the columns."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
+                                        for c in columns])))
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
@@ -75,16 +120,13 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, exact: bool =
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = _quantile(x, [0.25, 0.5, 0.75], exact)
         aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    one = df.agg(*aggs)
-    one = one.select(*[F.col(f"{c}__{k}") for c in cols for k in ("count", "mean", "std", "min", "max")],
-                     *[F.col(f"{c}__q")[i].alias(f"{c}__{n}") for c in cols
-                       for i, n in enumerate(("q25", "q50", "q75"))])
-    return _unpivot_rows(one, cols, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
-                         "column_name")
+                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
+    plain = _unpivot_rows(df.agg(*aggs), cols, ["count", "mean", "std", "min", "max"], "column_name")
+    quartiles = grouped_quantiles(_column_values(df, cols), "column_name", "x", [0.25, 0.5, 0.75], exact)
+    return (plain.join(quartiles, "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
+                    F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
 
 
 def _auto_bin_stats(df: DataFrame, column: str, exact: bool) -> DataFrame:
@@ -95,8 +137,10 @@ def _auto_bin_stats(df: DataFrame, column: str, exact: bool) -> DataFrame:
     """
     x = F.col(column).cast("double")
     stats = df.where(x.isNotNull()).agg(
-        F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-        _quantile(x, [0.25, 0.75], exact).alias("q"))
+        F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+    # Both sides are one row.
+    stats = stats.crossJoin(F.broadcast(
+        grouped_quantiles(_column_values(df, [column]), "column_name", "x", [0.25, 0.75], exact).select("q")))
     rng = F.col("hi") - F.col("lo")
     n = F.col("n").cast("double")
     fd = F.greatest(F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) * F.pow(n, F.lit(-1.0 / 3.0)),
@@ -201,8 +245,8 @@ def box_stats(df: DataFrame, group: str, value: str, exact: bool = True) -> Data
     """
     v = F.col(value).cast("double")
     rows = df.where(F.col(group).isNotNull() & v.isNotNull()).select(F.col(group), v.alias("v"))
-    quart = (rows.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("n"), _quantile(F.col("v"), [0.25, 0.5, 0.75], exact).alias("q"))
+    quart = (rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+             .join(grouped_quantiles(rows, group, "v", [0.25, 0.5, 0.75], exact), group)
              .select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                      F.col("q")[2].alias("q3")))
     iqr = F.col("q3") - F.col("q1")
@@ -220,30 +264,42 @@ def box_stats(df: DataFrame, group: str, value: str, exact: bool = True) -> Data
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Pearson r for every ordered pair of numeric columns, in long form (one pass).
+    """Pearson r for every ordered pair of numeric columns, in long form.
 
     Each pair uses the rows where both values are present; r is NULL with fewer
-    than two such rows or zero variance on them.  ``regr_*`` aggregates never
-    divide, so constant columns cannot raise.
+    than two such rows or no spread on them.  After a pass for the means, one
+    pass multiplies centred values and presence masks as matrices; every task
+    returns one row per pair.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for i, (a, b) in enumerate(pairs):
-        ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_count(ya, xb).alias(f"n{i}"), F.regr_sxy(ya, xb).alias(f"sxy{i}"),
-                 F.regr_sxx(ya, xb).alias(f"sxx{i}"), F.regr_syy(ya, xb).alias(f"syy{i}")]
-    one = df.agg(*aggs)
-    structs = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"sxx{i}") > 0) & (F.col(f"syy{i}") > 0)
-        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(
-            F.lit(-1.0), F.col(f"sxy{i}") / F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))))
-        r = F.when(ok, r)
-        structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return one.select(F.inline(F.array(*structs)))
+    values = df.select(*[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(c).alias(c) for c in values.columns]).first()
+    centre = np.array([0.0 if m is None else m for m in means])
+
+    def products(batches):
+        sums = np.zeros((4, len(centre), len(centre)))
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns]) - centre
+            there = (~np.isnan(x)).astype(float)
+            x = np.nan_to_num(x)
+            sums += np.array([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+        a, b = np.indices(sums.shape[1:]).reshape(2, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(v) for v in (a, b, *sums.reshape(4, -1))],
+                                         names=["a", "b", "n", "x", "xx", "xy"])
+
+    sums = (values.mapInArrow(products, "a long, b long, n double, x double, xx double, xy double")
+            .groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")]))
+    turned = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("x").alias("y"), F.col("xx").alias("yy"))
+    spread_x = F.col("xx") - F.try_divide(F.col("x") * F.col("x"), F.col("n"))
+    spread_y = F.col("yy") - F.try_divide(F.col("y") * F.col("y"), F.col("n"))
+    shared = F.col("xy") - F.try_divide(F.col("x") * F.col("y"), F.col("n"))
+    # Rounding leaves equal values a spread of about 1e-16 of their squares.
+    spread = (F.col("n") >= 2) & (spread_x > 1e-12 * F.col("xx")) & (spread_y > 1e-12 * F.col("yy"))
+    r = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(shared, F.sqrt(spread_x) * F.sqrt(spread_y)))))
+    names = F.array(*[F.lit(c) for c in cols])
+    return sums.join(turned, ["a", "b"]).select(
+        names[F.col("a").cast("int")].alias("col_a"), names[F.col("b").cast("int")].alias("col_b"), F.when(spread, r).alias("r"))
 
 
 def top_k(df: DataFrame, metric: str, key: str, k: int = 10) -> DataFrame:

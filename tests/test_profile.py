@@ -27,6 +27,20 @@ def test_describe_matches_pandas(spark):
             assert math.isclose(got[c][name], s.quantile(q))
 
 
+def test_exact_quantiles_never_gather_a_group(spark):
+    rng = np.random.default_rng(5)
+    values = {"even": rng.normal(size=3000), "tied": rng.integers(0, 4, 3000).astype(float), "one": np.array([2.5])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in values.items() for v in vs] + [("none", None), (None, 1.0)],
+                               "g string, v double")
+    wanted = [0.0, 0.25, 0.5, 0.9, 1.0]
+    quantiles = profile.grouped_quantiles(df, "g", "v", wanted)
+    got = {r["g"]: r["q"] for r in quantiles.collect()}
+    assert set(got) == set(values)
+    for g, vs in values.items():
+        assert np.allclose(got[g], np.quantile(vs, wanted), rtol=1e-12)
+    assert "percentile(" not in quantiles._jdf.queryExecution().toString()
+
+
 def test_histogram_matches_numpy_auto_rule(spark):
     x = np.array([v for v in VALUES if v is not None])
     n, lo, hi = len(x), x.min(), x.max()
