@@ -84,6 +84,11 @@ def course_teacher_month_totals(enrollments: DataFrame, teachers: DataFrame) ->
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.sum(money_units(F.col("Amount"))).alias("amount_units"),
                    F.count("Amount").alias("amount_n")))
+    return weighted_month_totals(ledger, teachers)
+
+
+def weighted_month_totals(ledger: DataFrame, teachers: DataFrame) -> DataFrame:
+    """Totals per (CourseID, MonthEnd) of ledger sums or single rows, each weighted by its teacher's copies."""
     paired = ledger.join(teacher_dimension(teachers), "TeacherID", "left")
     w = F.coalesce(F.col("copies"), F.lit(1))
     weighted_rows = F.col("rows") * w
@@ -177,8 +182,12 @@ def course_teacher_averages(enrollments: DataFrame, courses: DataFrame,
 def monthly_course_enrollments(enrollments: DataFrame, courses: DataFrame,
                                teachers: DataFrame) -> DataFrame:
     """Enrollment rows per course and calendar month (MonthEnd = the month's last day)."""
-    months = course_teacher_month_totals(enrollments, teachers).where(F.col("MonthEnd").isNotNull())
-    return (months.join(course_dimension(courses, []), "CourseID", "left")
+    return monthly_enrollments_from_totals(course_teacher_month_totals(enrollments, teachers), courses)
+
+
+def monthly_enrollments_from_totals(month_totals: DataFrame, courses: DataFrame) -> DataFrame:
+    return (month_totals.where(F.col("MonthEnd").isNotNull())
+            .join(course_dimension(courses, []), "CourseID", "left")
             .select("CourseID", "MonthEnd", (F.col("rows") * _course_copies()).alias("Enrollments")))
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from coursecast.functions.numbers import money_units, units_to_money
 from coursecast.operators import prepare, scenarios
-from coursecast.operators.refresh import STATE_MEASURES
 from coursecast.sources.schemas import ENROLLMENTS, SCENARIOS
 from coursecast.sources.tables import nan_as_null
-from coursecast.streaming.keyed_state import KeyedStateTable, run_available
+from coursecast.streaming.latest_totals import follow_totals, run_available
 
 
 def read_stream(spark: SparkSession, landing: str, schema=ENROLLMENTS, files_per_batch: int = 1) -> DataFrame:
@@ -25,76 +24,49 @@ def read_stream(spark: SparkSession, landing: str, schema=ENROLLMENTS, files_per
                        .parquet(landing))
 
 
-def course_facts_table(root: str, courses: DataFrame, teachers: DataFrame) -> KeyedStateTable:
-    """Ledger state per (CourseID, MonthEnd); the fact table is rebuilt from it each batch
-    because category totals and teacher-mean fills depend on every course."""
-    return KeyedStateTable(
-        root=root, keys=["CourseID", "MonthEnd"], measures=list(STATE_MEASURES),
-        to_delta=lambda b: prepare.course_teacher_month_totals(b, teachers),
-        finalize=lambda s: prepare.course_facts_from_state(s, courses),
-        rebuild_output=True)
+def _month_totals(spark: SparkSession, landing: str, root: str, teachers: DataFrame, files_per_batch: int) -> DataFrame:
+    rows = read_stream(spark, landing, ENROLLMENTS, files_per_batch).where(F.col("CourseID").isNotNull()).select(
+        "CourseID", "TeacherID", F.last_day("TransactionDate").alias("MonthEnd"), F.lit(1).cast("long").alias("rows"),
+        money_units(F.col("Amount")).alias("amount_units"), F.col("Amount").isNotNull().cast("long").alias("amount_n"))
+    return follow_totals(spark, prepare.weighted_month_totals(rows, teachers), root, ["CourseID", "MonthEnd"])
 
 
-def course_sales_table(root: str, courses: DataFrame) -> KeyedStateTable:
-    """Per-course money state; the sales table is upserted for the courses a batch touched."""
-    course_dim = prepare.course_dimension(courses, [])
+def _course_money(spark: SparkSession, landing: str, root: str, files_per_batch: int) -> DataFrame:
+    totals = (read_stream(spark, landing, ENROLLMENTS, files_per_batch).where(F.col("CourseID").isNotNull())
+              .groupBy("CourseID").agg(F.sum(money_units(F.col("Amount"))).alias("amount_units"),
+                                       F.count("Amount").alias("amount_n")))
+    return follow_totals(spark, totals, root, ["CourseID"])
 
-    def delta(batch: DataFrame) -> DataFrame:
-        return (batch.where(F.col("CourseID").isNotNull()).groupBy("CourseID")
-                .agg(F.sum(money_units(F.col("Amount"))).alias("amount_units"),
-                     F.count("Amount").alias("amount_n")))
 
-    return KeyedStateTable(
-        root=root, keys=["CourseID"], measures=["amount_units", "amount_n"], to_delta=delta,
-        finalize=lambda s: prepare.course_sales_from_totals(s, course_dim))
+def follow_course_facts(spark: SparkSession, landing: str, root: str, courses: DataFrame, teachers: DataFrame,
+                        files_per_batch: int = 1) -> DataFrame:
+    """Course facts of everything that has landed; category totals and teacher means are derived as the table is read."""
+    return prepare.course_facts_from_state(_month_totals(spark, landing, root, teachers, files_per_batch), courses)
 
 
-def monthly_enrollments_table(root: str, courses: DataFrame, teachers: DataFrame) -> KeyedStateTable:
-    """Rows per (CourseID, MonthEnd), upserted per touched month; late rows update old months."""
-    copies = prepare.course_dimension(courses, [])
+def follow_monthly_enrollments(spark: SparkSession, landing: str, root: str, courses: DataFrame, teachers: DataFrame,
+                               files_per_batch: int = 1) -> DataFrame:
+    """Enrollment rows per course and month; late rows update old months."""
+    return prepare.monthly_enrollments_from_totals(_month_totals(spark, landing, root, teachers, files_per_batch), courses)
 
-    def delta(batch: DataFrame) -> DataFrame:
-        return (prepare.course_teacher_month_totals(batch, teachers)
-                .where(F.col("MonthEnd").isNotNull()).select("CourseID", "MonthEnd", "rows"))
 
-    def finalize(state: DataFrame) -> DataFrame:
-        return (state.join(copies, "CourseID", "left")
-                .select("CourseID", "MonthEnd",
-                        (F.col("rows") * F.coalesce(F.col("copies"), F.lit(1))).alias("Enrollments")))
+def follow_course_sales(spark: SparkSession, landing: str, root: str, courses: DataFrame, files_per_batch: int = 1) -> DataFrame:
+    """Revenue, mean paid amount and paid enrollments per course."""
+    return prepare.course_sales_from_totals(_course_money(spark, landing, root, files_per_batch),
+                                            prepare.course_dimension(courses, []))
 
-    return KeyedStateTable(root=root, keys=["CourseID", "MonthEnd"], measures=["rows"],
-                           to_delta=delta, finalize=finalize)
 
+def follow_category_revenue(spark: SparkSession, landing: str, root: str, courses: DataFrame,
+                            files_per_batch: int = 1) -> DataFrame:
+    """Revenue and sold courses per category."""
+    money = _course_money(spark, landing, root, files_per_batch)
+    units = F.coalesce(F.sum(F.col("amount_units") * F.coalesce(F.col("copies"), F.lit(1))), F.lit(0))
+    return (money.join(prepare.course_dimension(courses, ["CourseCategory"]), "CourseID")
+            .where(F.col("CourseCategory").isNotNull()).groupBy("CourseCategory")
+            .agg(units_to_money(units).alias("CategoryRevenue"), F.count_distinct("CourseID").alias("Courses")))
 
-def category_revenue_table(root: str, courses: DataFrame) -> KeyedStateTable:
-    """Per-course money state rolled up to categories (rebuilt: a category spans many keys)."""
-    course_dim = prepare.course_dimension(courses, ["CourseCategory"])
 
-    def delta(batch: DataFrame) -> DataFrame:
-        return (batch.where(F.col("CourseID").isNotNull()).groupBy("CourseID")
-                .agg(F.sum(money_units(F.col("Amount"))).alias("amount_units")))
-
-    def finalize(state: DataFrame) -> DataFrame:
-        m = F.coalesce(F.col("copies"), F.lit(1))
-        return (state.join(course_dim, "CourseID")
-                .where(F.col("CourseCategory").isNotNull())
-                .groupBy("CourseCategory")
-                .agg(units_to_money(F.coalesce(F.sum(F.col("amount_units") * m), F.lit(0)))
-                     .alias("CategoryRevenue"),
-                     F.count_distinct("CourseID").alias("Courses")))
-
-    return KeyedStateTable(root=root, keys=["CourseID"], measures=["amount_units"], to_delta=delta,
-                           finalize=finalize, rebuild_output=True)
-
-
-def run_enrollment_stream(spark: SparkSession, landing: str, checkpoint: str, table: KeyedStateTable,
-                          files_per_batch: int = 1) -> DataFrame:
-    """Consume everything that has landed into ``table``; returns its current output."""
-    run_available(read_stream(spark, landing, ENROLLMENTS, files_per_batch), checkpoint, table.apply)
-    return table.output(spark)
-
-
-def run_scenario_scoring_stream(spark: SparkSession, inbox: str, checkpoint: str, out: str,
+def run_scenario_scoring_stream(spark: SparkSession, inbox: str, root: str,
                                 enrollment_bundle, revenue_bundle, files_per_batch: int = 1) -> DataFrame:
     """Score submitted scenarios with the saved models, appending each batch once.
 
@@ -106,7 +78,7 @@ def run_scenario_scoring_stream(spark: SparkSession, inbox: str, checkpoint: str
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = scenarios.build_scenarios(batch)
         scored = scenarios.score_scenarios(rows, e.model, e.features, r.model, r.features)
-        scored.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        scored.write.mode("overwrite").parquet(f"{root}/scored/batch_id={batch_id}")
 
-    run_available(read_stream(spark, inbox, SCENARIOS, files_per_batch), checkpoint, sink)
-    return spark.read.parquet(out).select("scenario_id", "predicted_enrollment", "predicted_revenue")
+    run_available(read_stream(spark, inbox, SCENARIOS, files_per_batch), root, sink)
+    return spark.read.parquet(f"{root}/scored").select("scenario_id", "predicted_enrollment", "predicted_revenue")

@@ -30,32 +30,45 @@ def _land(df, path, ids):
     df.where(df.TransactionID.isin(ids)).coalesce(1).write.mode("append").parquet(path)
 
 
-def test_stream_sales_and_facts_resume_to_batch_result(spark, tmp_path):
+def test_streams_resume_to_the_batch_result(spark, tmp_path):
     courses, teachers, ledger = _tables(spark)
     land, root = str(tmp_path / "landing"), str(tmp_path)
-    sales = es.course_sales_table(f"{root}/sales", courses)
-    facts = es.course_facts_table(f"{root}/facts", courses, teachers)
-    monthly = es.monthly_enrollments_table(f"{root}/monthly", courses, teachers)
     for wave in ([1, 2], [3, 4, 5, 6]):
         _land(ledger, land, wave)
-        got_sales = es.run_enrollment_stream(spark, land, f"{root}/ck_sales", sales)
-        got_facts = es.run_enrollment_stream(spark, land, f"{root}/ck_facts", facts)
-        got_monthly = es.run_enrollment_stream(spark, land, f"{root}/ck_monthly", monthly)
-    assert sorted(got_sales.collect()) == sorted(prepare.course_sales(ledger, courses).collect())
-    assert sorted(got_facts.collect()) == sorted(prepare.course_facts(ledger, courses, teachers).collect())
-    assert sorted(got_monthly.collect()) == sorted(
-        prepare.monthly_course_enrollments(ledger, courses, teachers).collect())
-    c1 = {r["CourseID"]: r for r in got_sales.collect()}["C1"]
+        sales = es.follow_course_sales(spark, land, f"{root}/sales", courses)
+        facts = es.follow_course_facts(spark, land, f"{root}/facts", courses, teachers)
+        monthly = es.follow_monthly_enrollments(spark, land, f"{root}/monthly", courses, teachers)
+    assert sorted(sales.collect()) == sorted(prepare.course_sales(ledger, courses).collect())
+    assert sorted(facts.collect()) == sorted(prepare.course_facts(ledger, courses, teachers).collect())
+    assert sorted(monthly.collect()) == sorted(prepare.monthly_course_enrollments(ledger, courses, teachers).collect())
+    c1 = {r["CourseID"]: r for r in sales.collect()}["C1"]
     assert c1["EnrollmentCount"] == 4 and c1["CourseRevenue"] == 40.0
 
 
-def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    courses, teachers, ledger = _tables(spark)
-    table = es.course_sales_table(str(tmp_path / "sales"), courses)
-    table.apply(ledger, 0)
-    first = sorted(table.output(spark).collect())
-    table.apply(ledger, 0)
-    assert sorted(table.output(spark).collect()) == first
-    table.apply(ledger.where("TransactionID = 3"), 1)
-    c2 = {r["CourseID"]: r for r in table.output(spark).collect()}["C2"]
-    assert c2["EnrollmentCount"] == 3
+def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, tmp_path):
+    courses, _, ledger = _tables(spark)
+    land, root = str(tmp_path / "landing"), str(tmp_path / "sales")
+    _land(ledger, land, [1, 2])
+    es.follow_course_sales(spark, land, root, courses).collect()
+    _land(ledger, land, [3, 6])
+    first = sorted(es.follow_course_sales(spark, land, root, courses).collect())
+    # As if the job had died after writing the batch and before committing it.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "sales" / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    assert sorted(es.follow_course_sales(spark, land, root, courses).collect()) == first
+
+
+def test_a_batch_writes_only_the_keys_it_changed(spark, tmp_path):
+    courses, _, ledger = _tables(spark)
+    land, root = str(tmp_path / "landing"), str(tmp_path / "sales")
+    for wave in ([1, 2], [3]):
+        _land(ledger, land, wave)
+        es.follow_course_sales(spark, land, root, courses)
+    changed = spark.read.parquet(f"{root}/changes").where("batch = 1")
+    assert [r["CourseID"] for r in changed.collect()] == ["C2"]
+
+
+def test_stream_without_input_is_empty(spark, tmp_path):
+    courses, _, _ = _tables(spark)
+    (tmp_path / "landing").mkdir()
+    assert es.follow_course_sales(spark, str(tmp_path / "landing"), str(tmp_path / "sales"), courses).count() == 0
