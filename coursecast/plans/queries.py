@@ -38,7 +38,7 @@ def _session_key(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
     return spark.sparkContext.applicationId, data_dir.rstrip("/"), files.content_mark(spark, data_dir)
 
 
-def _stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -52,7 +52,7 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
     if key not in _FACTS:
         path = new_work_dir(spark, "course-facts")
         enrollments, courses, teachers = read_core(spark, data_dir)
-        totals = _stored(spark, prepare.course_teacher_month_totals(enrollments, teachers), f"{path}/monthly_totals")
+        totals = stored(spark, prepare.course_teacher_month_totals(enrollments, teachers), f"{path}/monthly_totals")
         prepare.course_facts_from_state(totals, courses).write.mode("overwrite").parquet(f"{path}/facts")
         _FACTS[key] = f"{path}/facts"
     return spark.read.schema(COURSE_FACTS).parquet(_FACTS[key])
@@ -92,8 +92,8 @@ def enriched_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     enrollments, courses, teachers = read_core(spark, data_dir)
     out = new_work_dir(spark, "enriched")
     return prepare.enriched_enrollments(
-        enrollments, _stored(spark, prepare.course_dimension(courses), f"{out}/courses"),
-        _stored(spark, prepare.teacher_dimension(teachers), f"{out}/teachers"))
+        enrollments, stored(spark, prepare.course_dimension(courses), f"{out}/courses"),
+        stored(spark, prepare.teacher_dimension(teachers), f"{out}/teachers"))
 
 
 def learner_country_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +196,9 @@ def enrollment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     enrollments, courses, teachers = read_core(spark, data_dir)
     out = new_work_dir(spark, "quality")
     flagged, checks = quality.enrollment_check_flags(
-        enrollments, _stored(spark, courses.select("CourseID").distinct(), f"{out}/courses"),
-        _stored(spark, teachers.select("TeacherID").distinct(), f"{out}/teachers"))
-    failing = _stored(spark, quality.quarantine_rows(flagged, checks, enrollments.columns), f"{out}/quarantine")
+        enrollments, stored(spark, courses.select("CourseID").distinct(), f"{out}/courses"),
+        stored(spark, teachers.select("TeacherID").distinct(), f"{out}/teachers"))
+    failing = stored(spark, quality.quarantine_rows(flagged, checks, enrollments.columns), f"{out}/quarantine")
     return quality.quality_report(failing, checks, enrollments.count())
 
 
