@@ -217,50 +217,48 @@ def gram_statistics(df: DataFrame, features: str, labels: list[str]) -> "np.ndar
 
 
 def lasso_from_gram(gram: "np.ndarray", label_index: int, n_slots: int, alpha: float,
-                    tol: float = 1e-13, max_sweeps: int = 50000) -> tuple[float, "np.ndarray"]:
-    """Exact lasso (squared error / 2n + alpha * ||w||_1, free intercept) by coordinate descent.
+                    max_steps: int = 100_000) -> tuple[float, "np.ndarray"]:
+    """Exact lasso (squared error / 2n + alpha * ||w||_1, free intercept) by an active-set search.
 
     Works on the centred covariance implied by the Gram matrix, so its cost does
-    not depend on the number of rows.  Stops when a full sweep moves no
-    coefficient by more than ``tol`` relative to the largest coefficient.
+    not depend on the number of rows.  The weights in use are solved for their
+    present signs; one that would change its sign leaves, and the unused slot
+    that most violates optimality enters, until none does.  Collinear slots
+    leave a direction that costs no error: it is followed until a weight is 0.
     """
     import numpy as np
 
     n = gram[0, 0]
-    sx = gram[0, 1:1 + n_slots]
-    sy = gram[0, label_index]
-    mu, ybar = sx / n, sy / n
+    mu, ybar = gram[0, 1:1 + n_slots] / n, gram[0, label_index] / n
     cov = gram[1:1 + n_slots, 1:1 + n_slots] / n - np.outer(mu, mu)
     cxy = gram[1:1 + n_slots, label_index] / n - mu * ybar
-    w = np.zeros(n_slots)
-    diag = np.diag(cov).copy()
-    var_y = gram[label_index, label_index] / n - ybar * ybar
-
-    def objective(v):
-        return 0.5 * (var_y - 2 * cxy @ v + v @ cov @ v) + alpha * np.abs(v).sum()
-
-    last = objective(w)
-    for sweep in range(max_sweeps):
-        biggest = 0.0
-        for j in range(n_slots):
-            if diag[j] <= 0:
-                continue
-            rho = cxy[j] - cov[j] @ w + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            biggest = max(biggest, abs(new - w[j]))
-            w[j] = new
-        if biggest <= tol * max(1.0, float(np.max(np.abs(w)))):
-            break
-        if sweep % 25 == 24:
-            now = objective(w)
-            # Collinear one-hot blocks can keep moving weights along a flat
-            # direction long after the objective (and the fitted values) settle.
-            if last - now <= 1e-15 * max(1.0, abs(now)):
-                break
-            last = now
-    else:
-        raise ArithmeticError(f"the lasso did not settle within {max_sweeps} sweeps")
-    return float(ybar - mu @ w), w
+    w, sign = np.zeros(n_slots), np.zeros(n_slots)
+    slack = 1e-10 * max(1.0, float(np.abs(cxy).max(initial=0.0)))
+    for _ in range(max_steps):
+        used = np.flatnonzero(sign)
+        pull = cxy - cov @ w
+        push = pull[used] - alpha * sign[used]
+        if np.all(np.abs(push) <= slack):
+            excess = np.where(sign == 0, np.abs(pull) - alpha, 0.0)
+            if not np.any(excess > slack):
+                return float(ybar - mu @ w), w
+            sign[excess.argmax()] = np.sign(pull[excess.argmax()])
+            continue
+        matrix = cov[np.ix_(used, used)]
+        step = np.linalg.lstsq(matrix, push, rcond=1e-10)[0]
+        flat = push - matrix @ step
+        endless = np.abs(flat).max() > 1e-7 * np.abs(push).max()
+        if endless:
+            step = flat
+        shrinking = np.flatnonzero(step * sign[used] < 0)
+        reach = -w[used][shrinking] / step[shrinking]
+        if len(shrinking) and (endless or reach.min() < 1):
+            w[used] += reach.min() * step
+            gone = used[shrinking[reach.argmin()]]
+            w[gone] = sign[gone] = 0.0
+        else:
+            w[used] += step
+    raise ArithmeticError(f"the lasso did not settle within {max_steps} steps")
 
 
 def linear_prediction_sql(intercept: float, coefficients, numeric: list[str],

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 
 from coursecast.operators.features import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_encoder,
                                            holdout_split, slot_names)
-from coursecast.operators.models import fit_lasso, fit_linear_models, regression_metrics, select_winners
+from coursecast.operators.models import fit_lasso, fit_linear_models, lasso_from_gram, regression_metrics, select_winners
 
 
 def _training(spark, n=120, seed=3):
@@ -112,3 +112,15 @@ def test_metrics_and_winner_selection(spark):
         "rmse": [1.0, 1.0, 0.5, 2.0, 2.0], "r2": [0.5, 0.5, 0.9995, 0.1, 0.1], "mae": [0.0] * 5}))
     chosen = {(r["target"], r["model"]) for r in select_winners(board).where("selected").collect()}
     assert chosen == {("EnrollmentCount", "Linear"), ("CourseRevenue", "Linear")}
+
+
+def test_lasso_settles_with_fewer_rows_than_slots():
+    rng = np.random.default_rng(3)
+    level = rng.integers(0, 12, 18)
+    x = np.column_stack([rng.normal(size=(18, 9)), np.eye(12)[level], np.eye(4)[level % 4]])
+    y = 1000 * x[:, 0] + 300 * level + rng.normal(size=18)
+    z = np.column_stack([np.ones(18), x, y])
+    intercept, w = lasso_from_gram(z.T @ z, 1 + x.shape[1], x.shape[1], 0.1)
+    pull = (x - x.mean(axis=0)).T @ (y - intercept - x @ w) / 18
+    assert np.all(np.abs(pull) <= 0.1 + 1e-5)
+    assert np.allclose(pull[w != 0], 0.1 * np.sign(w[w != 0]), atol=1e-5)
