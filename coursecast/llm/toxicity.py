@@ -2,7 +2,8 @@
 
 Both are interpolated Kneser-Ney bigram models.  They back off to the same
 continuation counts, taken over both classes, so an expression too rare to judge
-speaks for neither.  A text's score is the calibrated difference of its two log
+speaks for neither.  Counts are of texts: one that repeats an expression is no
+further evidence of how its class writes.  A text's score is the calibrated difference of its two log
 likelihoods per word.  Ratios under ``LEAST_RATIO`` count as zero (a censored
 likelihood ratio): they tell which language or topic the toxic texts are in, not
 what makes them toxic.
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from coursecast.llm.sampling import bounded_sample
 from coursecast.llm.words import Words, WordReader, mix, text_slices, with_text_results
 
-DISCOUNT = 15.0  # expressions seen this often or less rest on the shared counts alone
+DISCOUNT = 2.0  # taken off each count: an expression in no more texts rests on the shared counts alone
 LEAST_RATIO = 1.2
 _NOT_LETTERS = bytes(range(0x61)) + bytes(range(0x7B, 0x80))
 _READER = WordReader(separators=_NOT_LETTERS, lower=True)
@@ -78,7 +79,7 @@ class ToxicityModel:
     @classmethod
     def from_counts(cls, pairs: pd.DataFrame, words: pd.DataFrame, contexts: pd.DataFrame, totals: pd.Series,
                     discount: float = DISCOUNT) -> ToxicityModel:
-        """Build from counts by class; expressions seen at most ``discount`` times may be left out.
+        """Build from counts by class; expressions in at most ``discount`` texts may be left out.
 
         They have no count of their own after discounting, so shared counts alone decide.
         """
@@ -127,14 +128,15 @@ class ToxicityModel:
 
 
 def _count_pairs(batches):
-    """Word pairs of labelled texts, counted within each batch."""
+    """Number of labelled texts with each word pair, counted within each batch."""
     for batch in batches:
         toxic = batch.column(1).to_numpy(zero_copy_only=False)
         for low, high, data, bounds in text_slices(batch.column(0)):
             words = _READER.read(data, bounds)
             bad = np.repeat(toxic[low:high], words.counts)
-            found = pd.DataFrame({"context": _contexts(words).view(np.int64), "word": words.hashes.view(np.int64),
-                                  "ordinary": 1 - bad, "toxic": bad}).groupby(["context", "word"], as_index=False).sum()
+            found = pd.DataFrame({"text": words.owner, "context": _contexts(words).view(np.int64), "word": words.hashes.view(np.int64),
+                                  "ordinary": 1 - bad, "toxic": bad}).drop_duplicates(["text", "context", "word"])
+            found = found.drop(columns="text").groupby(["context", "word"], as_index=False).sum()
             yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
 
 
@@ -142,8 +144,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
                  rows_per_label: int = 12_000, discount: float = DISCOUNT) -> ToxicityModel:
     """Fit on at most ``rows_per_label`` labelled texts of each class; a quarter of them sets the calibration.
 
-    Spark counts the word pairs.  Only expressions seen more than ``discount``
-    times reach the driver, so at most the sample's words over ``discount``.
+    Spark counts the word pairs.  Only expressions in more than ``discount``
+    texts reach the driver, so at most the sample's words over ``discount``.
     """
     known = labels.select(F.col(key), F.col(label).cast("int").alias("_label")).where(F.col("_label").isin(0, 1))
     chosen = bounded_sample(known, "_label", F.col(key), rows_per_label).select(key, "_label")

@@ -187,6 +187,17 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert toxicity.score_toxicity(spark, odd, model).toPandas()["score"].between(0, 1).all()
 
 
+def test_expressions_of_a_few_toxic_texts_are_evidence(spark):
+    rng = random.Random(11)
+    names = [a + b for a in "abcdefgh" for b in "ijklmnop"]
+    plain, bad = [f"word{n}" for n in names[:50]], [f"insult{n}" for n in names[:60]]  # invented insults
+    rows = [(i, " ".join([*rng.choices(plain, k=40), *(rng.choices(bad, k=6) if i % 3 == 0 else [])]), int(i % 3 == 0)) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.where("doc_id < 450").select("doc_id", "toxic"))
+    found = toxicity.score_toxicity(spark, table.where("doc_id >= 450"), model).toPandas()
+    assert (found["predicted"] == found["toxic"]).mean() > 0.95
+
+
 def test_fingerprints_and_classes_match_all_pairs(spark, odd):
     rng = random.Random(6)
     base = [" ".join(rng.choices("abcdefgh", k=60)) for _ in range(15)]
