@@ -129,18 +129,17 @@ def _plain_character(m: re.Match) -> str:
 
 _DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = f"(?:{'|'.join(_DIGITS)})"
+_DIGIT = f"(?a:{'|'.join(_DIGITS)})"
 # Last labels that make bare "at" and "dot" words an address rather than prose.
 _ENDINGS = "com|org|net|edu|gov|info|io|co|uk|de|fr|es|it|nl|eu|us|ca|ch|at|be|pl|ru|br|in|jp|cn|au|me|dev|ai"
 _OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)"
 _DISGUISE = re.compile(
-    rf"(?P<at>{_OPEN}(?:at|@){_CLOSE}(?=[a-z0-9])|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}(?:{_ENDINGS})\b))"
-    rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9]))"
-    rf"|(?P<plus>\bplus\s+(?=[0-9]|{_DIGIT}\b))"
-    rf"|(?P<digits>\b{_DIGIT}(?:[\s,-]+{_DIGIT})*\b(?:\s+(?=[0-9]))?)", re.IGNORECASE)
-_DISGUISE_HINT = re.compile(r"\bdot\b|[\[({<]\s*(?:at|@|\.)\s*[\])}>]", re.IGNORECASE)
-_DIGIT_HINT = re.compile(rf"\b{_DIGIT}[\s,-]+{_DIGIT}[\s,-]+{_DIGIT}\b", re.IGNORECASE)
+    rf"(?=[\s\[({{<])(?:(?P<at>(?<!\s){_OPEN}(?:at|@){_CLOSE}(?=[a-z0-9])"
+    rf"|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}(?:{_ENDINGS})\b))"
+    rf"|(?P<dot>(?<=[a-z0-9]){_DOT}(?=[a-z0-9])))"
+    rf"|\b(?=[efnopstz])(?:(?P<plus>plus\s+(?=[0-9]|{_DIGIT}\b))"
+    rf"|(?P<digits>{_DIGIT}(?:[\s,-]+{_DIGIT})*\b(?:\s+(?=[0-9]))?))", re.IGNORECASE)
 
 
 def _plain_words(m: re.Match) -> str:
@@ -149,22 +148,14 @@ def _plain_words(m: re.Match) -> str:
     return "@" if m["at"] else "." if m["dot"] else "+"
 
 
-def _has_disguise(text: str) -> bool:
-    low = text.lower()
-    return (any(mark in low for mark in ("dot", "[", "(at", "( at", "{", "<", "(@", "(.")) and bool(_DISGUISE_HINT.search(low))
-            or any(word in low for word in ("two ", "three ", "four ", "five ", "six ", "seven ", "eight ", "nine ", "zero "))
-            and bool(_DIGIT_HINT.search(low)))
-
-
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that show only once disguises are undone and that touch no plain one."""
     layers, now = [], text
     if not text.isascii() and _ODD_CHARACTER.search(text):
         layers.append(Rewritten(now, _ODD_CHARACTER, _plain_character))
         now = layers[-1].text
-    if _has_disguise(now):
-        layers.append(Rewritten(now, _DISGUISE, _plain_words))
-        now = layers[-1].text
+    layers.append(Rewritten(now, _DISGUISE, _plain_words))
+    now = layers[-1].text
     if not any(layer.changed for layer in layers):
         return []
     found: list[Span] = []

@@ -91,7 +91,9 @@ def test_plain_identifiers_match_the_patterns():
 @pytest.mark.parametrize(("text", "hidden"), [  # invented addresses and numbers
     ("mail john at example dot com now", "john at example dot com"), ("to a [at] b.com!", "a [at] b.com"),
     ("jоhn@exаmple.com", "jоhn@exаmple.com"), ("4​111 1111 1111 1111", "4​111 1111 1111 1111"),
-    ("plus one two one two five five five one two three", "plus one two one two five five five one two three")])
+    ("plus one two one two five five five one two three", "plus one two one two five five five one two three"),
+    ("plus 1 415 555 0100", "plus 1 415 555 0100"), ("+1 415 five five 5 0100", "+1 415 five five 5 0100"),
+    ("4111 1111 1111 one one one one", "4111 1111 1111 one one one one"), ("jane ( @ ) example.com", "jane ( @ ) example.com")])
 def test_disguised_identifiers_map_back(text, hidden):
     plain, disguised = personal_data.find_identifiers(text)
     assert plain == [] and [text[a:b] for a, b, _ in disguised] == [hidden]
@@ -100,6 +102,7 @@ def test_disguised_identifiers_map_back(text, hidden):
 
 def test_prose_has_no_disguised_identifiers():
     assert personal_data.find_identifiers("look at the dot on one or two of them, three at most") == ([], [])
+    assert personal_data.find_identifiers("fıve ſix one" + " " * 100_000 + "two") == ([], [])
 
 
 def test_masking_keeps_columns_and_nulls(odd):
