@@ -68,13 +68,15 @@ def conflict_bits(*columns: list) -> list[int]:
     return bits
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 1024, key: str = "doc_id", text: str = "text", source: str = "source",
+                   cluster: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens (words, and an end mark per piece).
 
     Returns a row per piece: ``sequence_id``, ``position`` in it, the document's
     key, the number of the ``piece`` in its document, ``n_tokens`` and its
     ``text``.  Documents over the capacity are cut into full pieces and a rest.
-    No sequence holds two documents of one source or with the same words.  NULL
+    No sequence holds two documents of one source, with the same words or with
+    the same value in the column ``cluster``, if given; NULL is no cluster.  NULL
     and empty texts are a piece of one end mark.  Documents are dealt into groups
     by hash and packed largest first, so the result depends on them alone.
     """
@@ -99,7 +101,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, key: str = "doc_id", t
                 starts.append(words.starts[low:high] - bounds[k])
                 ends.append(words.ends[low:high] - bounds[k])
                 clusters.append((high - low, same[k]) if high > low else None)
-        bits = conflict_bits(table["_source"].to_pylist(), clusters)
+        bits = conflict_bits(table["_source"].to_pylist(), clusters, table["_cluster"].to_pylist())
         room = capacity - 1
         pieces = [Piece(row, first, min(room, len(found) - first) + 1, bits[row])
                   for row, found in enumerate(starts) for first in range(0, max(1, len(found)), room)]
@@ -115,6 +117,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, key: str = "doc_id", t
         return pa.Table.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows, strict=True), arrow, strict=True)], schema=arrow)
 
     dealt = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.col(source).alias("_source"),
+                        (F.lit(None) if cluster is None else F.col(cluster)).cast("string").alias("_cluster"),
                         F.pmod(F.xxhash64(key, text), F.lit(groups)).alias("_group"))
     return dealt.groupBy("_group").applyInArrow(pack, schema)
 

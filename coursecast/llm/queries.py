@@ -35,8 +35,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing.pack_documents(_documents(spark, data_dir))
+    """All documents packed into training sequences, near-duplicates kept apart."""
+    docs = _documents(spark, data_dir).withColumn("_row", F.xxhash64("doc_id", "text"))  # tells rows with a NULL or repeated id apart
+    classes = near_duplicates.near_duplicate_classes(spark, docs, key="_row")
+    wordless = F.col("fingerprint") == "0" * 16
+    clusters = classes.where(~wordless).groupBy("_row").agg(F.min("component_id").alias("_cluster"))
+    return packing.pack_documents(docs.join(clusters, "_row", "left"), cluster="_cluster")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

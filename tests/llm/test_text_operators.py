@@ -12,7 +12,7 @@ import pytest
 import xxhash
 
 from coursecast.llm import contamination, language, language_model, near_duplicates, packing, personal_data
-from coursecast.llm import quality_model, repetition, sharding, toxicity
+from coursecast.llm import quality_model, queries, repetition, sharding, toxicity
 from coursecast.llm.elias_fano import EliasFano
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, shard string"
@@ -300,6 +300,20 @@ def test_packing_keeps_every_word_and_no_conflict(spark, odd):
     assert packing.pack_documents(odd.limit(0)).count() == 0
 
 
+def test_packing_keeps_near_copies_apart(spark, tmp_path):
+    rng = random.Random(12)
+    story = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(300))
+    copies = [c for c in (f"{story} end{k}" for k in range(200))
+              if (near_duplicates.fingerprint(c) ^ near_duplicates.fingerprint(story)).bit_count() <= 2][:4]
+    rows = [*enumerate([story, *copies, copies[0]]), (None, copies[1]), (7, None), (8, ""), (8, "")]
+    docs = spark.createDataFrame([(i, t, f"s{n}") for n, (i, t) in enumerate(rows)], "doc_id bigint, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.packed_sequences(spark, str(tmp_path)).toPandas()
+    assert len(copies) == 4 and len(found) == len(rows)
+    assert found[found["n_tokens"] > 1].groupby("sequence_id").size().tolist() == [1] * 7
+    assert found["sequence_id"].nunique() == 7
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     pieces = [packing.Piece(k, 0, size, bits) for k, (size, bits) in enumerate([(7, 1), (6, 2), (3, 1), (3, 4), (2, 1)])]
     assert [[p.row for p in held] for held in packing.best_fit(pieces, 10)] == [[0, 3], [1, 2], [4]]
