@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coursecast.llm import contamination, language, language_model, near_duplicates, packing, personal_data
 from coursecast.llm import quality_model, repetition, sharding, toxicity
 from coursecast.llm.storage import stored
+from coursecast.session import new_work_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     """All documents spread over shards of nearly equal size, through virtual slots."""
     records = stored(spark, sharding.measured_records(_documents(spark, data_dir)), "records")
     loads = sharding.slot_loads(records)
-    placed = sharding.new_map({slot: size for slot, (size, _) in loads.items()}, shards)
+    maps = new_work_dir(spark, "slot-map")
+    sharding.store_map(spark, sharding.new_map({slot: size for slot, (size, _) in loads.items()}, shards), 0, maps)
+    _, placed = sharding.load_map(spark, maps)
     return sharding.assign_shards(spark, records, placed, loads).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -179,6 +179,15 @@ def test_shards_are_even_gapless_and_rebalanced_with_few_moves(spark, odd, tmp_p
             assert sharding.load_map(spark, str(tmp_path / "map"), 0) == (0, placed)
 
 
+def test_shards_follow_the_stored_map(spark, odd, tmp_path, monkeypatch):
+    odd.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    found = queries.document_shards(spark, str(tmp_path), 3).toPandas()
+    version, placed = sharding.load_map(spark, str(tmp_path / "slot-map"))
+    assert version == 0 and len(placed) == sharding.SLOTS and len(found) == odd.count()
+    assert found["shard"].tolist() == [placed[s] for s in found["virtual_slot"]]
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(5)
     plain, bad = [f"word{k}" for k in range(50)], ["blurgh", "snarf", "grok"]  # invented insults
