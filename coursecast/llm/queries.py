@@ -7,11 +7,13 @@ fold teach nothing, so the results show how well a model does on unseen texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursecast.llm import contamination, language, language_model, near_duplicates, packing, personal_data
-from coursecast.llm import quality_model, repetition, sharding, toxicity
+from coursecast.llm import contamination, fill_in_middle, filter_audit, language, language_model, near_duplicates, packing
+from coursecast.llm import personal_data, quality_model, repetition, sharding, token_files, toxicity
 from coursecast.llm.storage import stored
 from coursecast.session import new_work_dir
 
@@ -97,3 +99,36 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every text shares with the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return contamination.find_contamination(spark, _documents(spark, data_dir), benchmark, ["doc_id"])
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every text was turned into a fill-in-the-middle example, with checksums of the example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_documents(spark, data_dir), keep=["doc_id"])
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return examples.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+                           F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                           F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order.
+
+    A: under 200 words.  B: under half of the words distinct.  C: over 2 %
+    capitals.  D: a symbol of ``#$%&*|``.  E: a copy of a text with a smaller id.
+    """
+    docs = filter_audit.measured_documents(spark, _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    failures = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+                "C": 100 * F.col("n_capitals") > 2 * F.col("n_characters"), "D": F.col("n_symbols") > 0, "E": F.col("later_copy")}
+    return filter_audit.audit_filters(spark, docs, failures, "part", F.col("quality") == 1, F.col("toxic") == 1)
+
+
+def token_id_checksums(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token ids in the order of their ids, read them back, and report place, size and checksum of each.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names.
+    """
+    path = new_work_dir(spark, "token-ids")
+    token_files.write_token_file(spark, _documents(spark, data_dir), path,
+                                 tokenizer_file or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2)
+    return token_files.read_token_file(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
