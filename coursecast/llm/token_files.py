@@ -5,7 +5,8 @@ The ids of a chunk are cut into blocks of fixed size; a block is turned on its
 side, so that all lowest bytes (or bits) come first, then the next ones, and
 every such plane is compressed with zstandard.  High planes hardly vary and
 shrink to almost nothing.  The other columns are the index: which documents a
-chunk holds, how many ids each has, and how long every compressed plane is.
+chunk holds, how many ids each has and come before the chunk, and how long
+every compressed plane is.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from coursecast.llm.filter_audit import word_spans
 from coursecast.llm.spans import SpanTable
 from coursecast.llm.words import text_slices
 
-SLICE_BYTES = 4 << 20
-
 
 def pack_block(ids: np.ndarray, unit: str = "byte") -> list[bytes]:
     """The compressed planes of a block, lowest first: 4 of bytes or 32 of bits."""
@@ -48,36 +47,82 @@ def unpack_block(planes: list[bytes], n: int) -> np.ndarray:
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LETTERS = (LOWER >= 97) & (LOWER <= 122)
+MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-def encode_texts(tokenizer: Tokenizer, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids of consecutive texts laid end to end, each closed by ``end_id``, and the number of ids of each.
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of up to ``limit`` words, then starts afresh.
 
-    Each distinct word of a slice is encoded once.  That gives the ids of the
-    whole text for tokenizers that split at white space and drop it.
+    That gives the ids of the whole text for tokenizers that split at white
+    space and drop it, and between a letter and one of ``MARKS`` after it.
+    Where the tokenizer itself lower-cases, so does the lookup.
     """
-    for _, _, data, bounds in text_slices(texts, SLICE_BYTES):
-        starts, ends = word_spans(data, bounds)
-        spans = SpanTable(data, starts, ends)
-        kinds = spans.distinct
-        whole = data.tobytes()
-        found = tokenizer.encode([whole[a:b].decode() for a, b in zip(starts[kinds].tolist(), ends[kinds].tolist(), strict=True)],
-                                 is_pretokenized=True, add_special_tokens=False)
-        known = np.array(found.ids, dtype=np.uint32)
-        sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(kinds))
-        kind = np.zeros(len(starts), dtype=np.int64)
-        kind[kinds] = np.arange(len(kinds))
-        kind = kind[spans.first]
-        # An end after the last word of each text is one more kind, with one id.
-        known, sizes = np.append(known, np.uint32(end_id)), np.append(sizes, 1)
-        first = np.searchsorted(starts, bounds)
-        kind = np.insert(kind, first[1:], len(kinds))
-        upto = np.concatenate([[0], np.cumsum(sizes[kind])])
-        source = np.repeat((np.cumsum(sizes) - sizes)[kind] - upto[:-1], sizes[kind]) + np.arange(upto[-1])
-        yield known[source], np.diff(upto[first + np.arange(len(first))])
+
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
+        self.tokenizer, self.limit = tokenizer, limit
+        self.lowers = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+        self.special = [t.content.lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[bytes, int] = {}
+        self.ids = np.zeros(1 << 20, dtype=np.uint32)
+        self.ends = np.zeros(1 << 18, dtype=np.int64)  # ids up to and with each word; word 0 has none
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
+        before, n = len(self.places) + 1, len(words)
+        start = self.ends[before - 1]
+        ends = start + np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=n))
+        self.ends = _with_room(self.ends, before + n)
+        self.ends[before:before + n] = ends
+        self.ids = _with_room(self.ids, int(ends[-1]))
+        self.ids[start:ends[-1]] = found.ids
+        self.places.update(zip(words, range(before, before + n), strict=True))
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of consecutive texts laid end to end, each closed by ``end_id``, and the number of ids of each."""
+        for _, _, data, bounds in text_slices(texts):
+            if self.lowers:
+                lower = LOWER[data]
+                whole = lower.tobytes()
+                if not any(token in whole for token in self.special):  # these count as written
+                    data = lower
+            starts, ends = word_spans(data, bounds)
+            cuts = np.flatnonzero(MARKS[data[1:]] & LETTERS[data[:-1]]) + 1
+            cuts = cuts[~np.isin(cuts, bounds)]
+            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+            spans = SpanTable(data, starts, ends)
+            kinds, whole = spans.distinct, data.tobytes()
+            words = [whole[a:b] for a, b in zip(starts[kinds].tolist(), ends[kinds].tolist(), strict=True)]
+            if len(self.places) > self.limit:
+                self._forget()
+            found = [self.places.get(w, 0) for w in words]
+            if 0 in found:
+                self._learn([w for w, at in zip(words, found, strict=True) if not at])
+                found = [at or self.places[w] for w, at in zip(words, found, strict=True)]
+            place = np.zeros(len(starts), dtype=np.int64)
+            place[kinds] = found
+            first = np.searchsorted(starts, bounds)
+            place = np.insert(place[spans.first], first[1:], 0)  # an end after the last word of each text
+            sizes = np.where(place > 0, self.ends[place] - self.ends[place - 1], 1)
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            ids = self.ids[np.repeat(self.ends[place - 1] - upto[:-1], sizes) + np.arange(upto[-1])]
+            ids[upto[1:][place == 0] - 1] = end_id
+            yield ids, np.diff(upto[first + np.arange(len(first))])
+
+
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(Tokenizer.from_str(definition))
 
 
 def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer_file: str, end_id: int, key: str = "doc_id",
@@ -86,13 +131,13 @@ def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer_
 
     ``path`` must be new.  A NULL text is empty and has only the end id.  NULL
     keys come first; documents with equal keys follow each other by text.  The
-    tokenizer must drop white space (see ``encode_texts``).  Documents are dealt
+    tokenizer must drop white space (see ``WordEncoder``).  Documents are dealt
     into ranges of keys, so no task sees more than its range.  A chunk is full
     with the document that brings it to ``chunk_ids``.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())  # a vocabulary of a few MB
-    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
+    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("before", T.LongType()),
                            T.StructField("keys", T.ArrayType(docs.schema[key].dataType)), T.StructField("sizes", T.ArrayType(T.IntegerType())),
                            T.StructField("n_ids", T.LongType()), T.StructField("block_ids", T.IntegerType()),
                            T.StructField("plane_bytes", T.ArrayType(T.IntegerType())),
@@ -100,19 +145,19 @@ def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer_
     arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
 
     def write(batches):
-        part, chunk = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         keys, sizes, ids, held = [], [], [], 0
 
         def packed():
             joined = np.concatenate(ids)
             planes = [p for at in range(0, len(joined), block_ids) for p in pack_block(joined[at:at + block_ids], unit)]
-            row = {"part": part, "chunk": chunk, "keys": keys, "sizes": sizes, "n_ids": len(joined), "block_ids": block_ids,
+            row = {"part": part, "before": before, "keys": keys, "sizes": sizes, "n_ids": len(joined), "block_ids": block_ids,
                    "plane_bytes": [len(p) for p in planes], "planes": b"".join(planes)}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
             names, at = batch.column(0).to_pylist(), 0
-            for found, counts in encode_texts(_tokenizer(definition.value), batch.column(1), end_id):
+            for found, counts in _encoder(definition.value).encode(batch.column(1), end_id):
                 low = 0
                 for count in counts.tolist():
                     keys.append(names[at])
@@ -121,7 +166,7 @@ def write_token_file(spark: SparkSession, docs: DataFrame, path: str, tokenizer_
                     low, held, at = low + count, held + count, at + 1
                     if held >= chunk_ids:
                         yield packed()
-                        keys, sizes, ids, held, chunk = [], [], [], 0, chunk + 1
+                        keys, sizes, ids, held, before = [], [], [], 0, before + held
         if keys:
             yield packed()
 
@@ -135,30 +180,26 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers.
     """
     chunks = spark.read.parquet(path)
-    index = chunks.select("part", "chunk", "n_ids")
     # One row for each task that wrote the file, so this window and the broadcast stay small.
-    parts = index.groupBy("part").agg(F.sum("n_ids").alias("_n")).select(
+    parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("_n")).select(
         "part", (F.sum("_n").over(Window.orderBy("part")) - F.col("_n")).alias("_part_start"))
-    starts = index.withColumn("_start", F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")).join(
-        F.broadcast(parts), "part").select("part", "chunk", (F.col("_start") + F.col("_part_start")).alias("start"))
     key_type = chunks.schema["keys"].dataType.elementType
-    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("chunk", T.IntegerType()), T.StructField("key", key_type),
-                           T.StructField("_offset", T.LongType()), T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
-    arrow = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema.fields])
+    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("key", key_type), T.StructField("_start", T.LongType()),
+                           T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
+    types = [to_arrow_type(f.dataType) for f in schema.fields]
 
     def read(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                part, chunk, keys, sizes, n, block, lengths, planes = (c[row].as_py() for c in batch.columns)
+                part, before, keys, sizes, n, block, lengths, planes = (c[row].as_py() for c in batch.columns)
                 ids = unpack_chunk(planes, lengths, n, block).tobytes()
-                ends = np.cumsum([0, *sizes]).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, type=field.type) for field, values in zip(arrow, (
-                        [part] * len(keys), [chunk] * len(keys), keys, ends[:-1], sizes,
-                        [ids[4 * a:4 * b] for a, b in zip(ends[:-1], ends[1:], strict=True)]), strict=True)], schema=arrow)
-
-    return chunks.select("part", "chunk", "keys", "sizes", "n_ids", "block_ids", "plane_bytes", "planes").mapInArrow(read, schema).join(
-        starts, ["part", "chunk"]).select("key", (F.col("start") + F.col("_offset")).alias("start"), "n_tokens", "ids")
+                ends = np.cumsum([0, *sizes])
+                documents = [ids[4 * a:4 * b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+                columns = [part] * len(keys), keys, ends[:-1] + before, sizes, documents
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=schema.names)
+
+    documents = chunks.select("part", "before", "keys", "sizes", "n_ids", "block_ids", "plane_bytes", "planes").mapInArrow(read, schema)
+    return documents.join(F.broadcast(parts), "part").select("key", (F.col("_start") + F.col("_part_start")).alias("start"), "n_tokens", "ids")
 
 
 def unpack_chunk(planes: bytes, lengths: list[int], n: int, block: int) -> np.ndarray:

@@ -30,7 +30,8 @@ def _texts():
     stems = ["ka", "Lo", "mi", "é", "ß漢", "x1", "#", " ", " ", "\n", " ", "don't", "😀", "WE "]
     made = ["".join(rng.choice(stems) for _ in range(rng.choice([1, 3, 40, 900]))) for _ in range(120)]
     return [None, "", " \n ", "a", "<P>", "holds <M> a mark", "a" * 70000, "!" * 70000, "copy copy", "copy copy", "copy copy",
-            "long" * 20 + " " + "long" * 20 + " " + "long" * 19, "plenty of words here " * 60, "<|endoftext|> é ́x", *made]
+            "long" * 20 + " " + "long" * 20 + " " + "long" * 19, "plenty of words here " * 60, "<|endoftext|> é ́x",
+            "Ends, <|ENDOFTEXT|>.x a.B.,c it's. =\u0338 a=\u0338 A,\u0301 Café\u0301. É.É", *made]
 
 
 @pytest.fixture(scope="module")
@@ -170,9 +171,12 @@ def test_token_files_hold_every_document_in_order(spark, folder, tmp_path, sizes
 def test_words_encoded_apart_give_the_ids_of_the_whole_text():
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     texts = _texts()
-    got = [ids[a:b].tolist() for ids, counts in token_files.encode_texts(tokenizer, pa.array(texts), 2)
-           for a, b in itertools.pairwise(np.cumsum([0, *counts]).tolist())]
-    assert got == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    for encoder in (token_files.WordEncoder(tokenizer), token_files.WordEncoder(tokenizer, limit=3)):
+        for _ in range(2):  # the second time with words it knows
+            got = [ids[a:b].tolist() for ids, counts in encoder.encode(pa.array(texts), 2)
+                   for a, b in itertools.pairwise(np.cumsum([0, *counts]).tolist())]
+            assert got == want
 
 
 def test_empty_tables_give_no_rows(spark, empty_folder):
