@@ -9,26 +9,53 @@ from coursecast.llm import contamination, language, near_duplicates, packing, pe
 from coursecast.llm.storage import stored
 
 
+def _apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` under names that no operator uses, and the new name of each column."""
+    names = {c: f"_document_{k}" for k, c in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def _back(found: DataFrame, names: dict[str, str]) -> DataFrame:
+    return found.select(*[F.col(new).alias(old) for old, new in names.items()])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all: NULL, empty and letterless texts."""
+    """Drop documents in no language at all: NULL, empty and letterless texts.
+
+    Where no document is labelled, there is no language to learn and all texts with a letter stay.
+    """
     model = language.fit_languages(docs)
-    found = language.identify_languages(spark, docs.withColumnRenamed("score", "_score"), model)
-    kept = found.where(F.col("lang_pred") != language.UNDETERMINED)
-    return kept.select(*(F.col("_score" if c == "score" else c).alias(c) for c in docs.columns))
+    if not model.names:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    apart, names = _apart(docs)
+    found = language.identify_languages(spark, apart, model, text=names["text"])
+    return _back(found.where(F.col("lang_pred") != language.UNDETERMINED), names)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(spark, docs)
-    copies = stored(spark, classes.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate class, the one with the smallest id.
+
+    Rows are told apart by their place in the input and not by their id: of
+    repeated rows the first stays, different texts that share an id both stay,
+    and a row without an id gives way to one that has it.  NULL texts are copies
+    of each other, and of texts without words.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    ranked = placed.select(F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_place"), "text")
+    classes = near_duplicates.near_duplicate_classes(spark, ranked, key="_place")
+    copies = stored(spark, classes.where("_place <> component_id").select("_place._row"), "near-copies")
+    return placed.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    The decision is on the whole document: a long one may keep a passage that is less than that.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = contamination.find_contamination(spark, docs, benchmark)
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    apart, names = _apart(docs)
+    found = contamination.find_contamination(spark, apart, benchmark, text=names["text"])
+    return _back(found.where(~F.col("contaminated")), names)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

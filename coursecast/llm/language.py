@@ -136,6 +136,8 @@ class LanguageModel:
         return np.array([np.bincount(owner, weights=row, minlength=len(sizes)) for row in count])
 
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        if not self.names:
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         names, scores = [], []
         coded = self.codes
         for low, high, data, bounds in text_slices(texts):
@@ -163,11 +165,18 @@ def fit_languages(docs: DataFrame, label: str = "lang", key: str = "doc_id", tex
     """Fit on a bounded sample: ``sample_bytes`` of whole texts, shared evenly by the languages.
 
     At most ``texts_per_language`` texts of a language reach the driver, none
-    longer than ``text_bytes``.  Rows with a NULL label or no text teach nothing.
+    longer than ``text_bytes``.  A language with longer texts only is learned from
+    the first ``text_bytes`` characters of its shortest one.  Rows with a NULL
+    label or no text teach nothing; without any, the model knows no language.
     """
-    usable = docs.select(F.col(label).alias("_label"), F.col(key).alias("_key"), F.col(text).alias("_text")).where(
-        F.octet_length("_text").between(1, text_bytes))
+    labelled = docs.select(F.col(label).alias("_label"), F.col(key).alias("_key"), F.col(text).alias("_text")).where("_label IS NOT NULL")
+    usable = labelled.where(F.octet_length("_text").between(1, text_bytes))
     picked = bounded_sample(usable, "_label", F.col("_key"), texts_per_language).orderBy("_rank").collect()
+    missing = {r["_label"] for r in labelled.select("_label").distinct().collect()} - {r["_label"] for r in picked}  # names of languages
+    if missing:
+        start = F.substring("_text", 1, text_bytes)
+        picked += (labelled.where(F.col("_label").isin(sorted(missing)) & (F.octet_length("_text") > 0)).groupBy("_label")
+                   .agg(F.min_by(start, F.struct(F.octet_length("_text"), start)).alias("_text")).collect())
     share = sample_bytes // max(1, len({r["_label"] for r in picked}))
     samples: dict[str, bytes] = {}
     for row in picked:
@@ -175,8 +184,6 @@ def fit_languages(docs: DataFrame, label: str = "lang", key: str = "doc_id", tex
         so_far = samples.get(row["_label"], b"")
         if any(c.isalpha() for c in row["_text"]) and (not so_far or len(so_far) + len(more) <= share):
             samples[row["_label"]] = so_far + more
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
     return LanguageModel.fit(samples)
 
 
@@ -185,7 +192,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, model: LanguageMode
     """Add ``lang_pred`` and ``score`` (0: a tie between languages, near 1: far ahead).
 
     NULL, empty and letterless texts are ``und`` with score 0; ties go to the
-    language that sorts first.  Columns of these names already there are replaced.
+    language that sorts first.  A model without languages finds ``und`` only.
+    Columns of these names already there are replaced.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample size
     return with_text_results(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", keep, text)

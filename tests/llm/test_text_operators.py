@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from coursecast.llm import contamination, language, language_model, near_duplicates, packing, personal_data
 from coursecast.llm import quality_model, queries, repetition, sharding, toxicity
@@ -67,6 +68,22 @@ def test_language_of_odd_rows(spark, odd):
     assert language.identify_languages(spark, odd.limit(0), model).count() == 0
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    texts = {"en": "the quick words of this text and that one ", "xx": "zorga blint vemu krast ploni "}
+    rows = [(k, texts["en"] * 3, "en") for k in range(20)] + [(20 + k, texts["xx"] * (400 + k), "xx") for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language.fit_languages(docs)
+    found = language.identify_languages(spark, docs, model)
+    assert model.names == ["en", "xx"]
+    assert {(r.doc_id < 20, r.lang_pred) for r in found.collect()} == {(True, "en"), (False, "xx")}
+
+
+def test_no_labelled_text_means_no_language(spark, odd):
+    for docs in (odd.limit(0), odd.withColumn("lang", F.lit(None).cast("string"))):
+        found = language.identify_languages(spark, docs, language.fit_languages(docs)).toPandas()
+        assert len(found) == docs.count() and set(found["lang_pred"]) <= {"und"}
+
+
 def brute_identifiers(text):
     found = [(m.start(), m.end(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.start(), m.end(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
