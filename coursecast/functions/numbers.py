@@ -34,8 +34,8 @@ def parse_number_text(col: Column) -> Column:
 
 
 def money_units(amount: Column, scale: int = MONEY_SCALE) -> Column:
-    """An amount as a whole number of its smallest unit (cents by default)."""
-    return F.round(amount * F.lit(10 ** scale)).cast("long")
+    """An amount as a whole number of its smallest unit (cents by default); NULL beyond 64 bits."""
+    return F.round(amount * F.lit(10 ** scale)).try_cast("long")
 
 
 def units_to_money(units: Column, scale: int = MONEY_SCALE) -> Column:

@@ -227,25 +227,35 @@ def course_facts(enrollments: DataFrame, courses: DataFrame, teachers: DataFrame
 
 def course_facts_from_state(month_totals: DataFrame, courses: DataFrame) -> DataFrame:
     """Facts from the additive (CourseID, MonthEnd) ledger state and the catalog."""
+    return completed_facts(own_facts(month_totals, courses))
+
+
+def own_facts(month_totals: DataFrame, courses: DataFrame) -> DataFrame:
+    """What a course's facts say without looking at other courses, with its revenue in cents and its joined rows."""
     totals = course_totals(month_totals)
     course_dim = course_dimension(courses, [c for c in COURSE_ATTRIBUTES if c != "CourseName"])
     m = _course_copies()
     units = F.coalesce(F.col("amount_units"), F.lit(0)) * m
-    facts = (totals.join(course_dim, "CourseID", "left")
-             .select(
-                 "CourseID",
-                 units.alias("revenue_units"),
-                 F.try_divide(units_to_money(F.col("amount_units")), F.col("amount_n")).alias("AvgRevenuePerEnrollment"),
-                 (F.coalesce(F.col("amount_n"), F.lit(0)) * m).alias("EnrollmentCount"),
-                 "CoursePrice", "CourseDuration", "CourseRating",
-                 "CourseCategory", "CourseType", "CourseLevel",
-                 bins.level_code(F.col("CourseLevel")).alias("CourseLevelEncoded"),
-                 bins.price_band(F.col("CoursePrice"), bins.PRICE_FILL).alias("PriceBand"),
-                 bins.duration_bucket(F.col("CourseDuration"), bins.DURATION_FILL).alias("DurationBucket"),
-                 bins.rating_tier(F.col("CourseRating"), bins.RATING_FILL).alias("RatingTier"),
-                 F.try_divide(F.col("rating_sum"), F.col("rating_n")).alias("AvgTeacherRating"),
-                 F.try_divide(F.col("experience_sum"), F.col("experience_n")).alias("AvgExperience"),
-                 (F.col("monthly_rows") * m).alias("MonthlyEnrollments")))
+    return (totals.join(course_dim, "CourseID", "left")
+            .select(
+                "CourseID",
+                (F.col("rows") * m).alias("joined_rows"),
+                units.alias("revenue_units"),
+                F.try_divide(units_to_money(F.col("amount_units")), F.col("amount_n")).alias("AvgRevenuePerEnrollment"),
+                (F.coalesce(F.col("amount_n"), F.lit(0)) * m).alias("EnrollmentCount"),
+                "CoursePrice", "CourseDuration", "CourseRating",
+                "CourseCategory", "CourseType", "CourseLevel",
+                bins.level_code(F.col("CourseLevel")).alias("CourseLevelEncoded"),
+                bins.price_band(F.col("CoursePrice"), bins.PRICE_FILL).alias("PriceBand"),
+                bins.duration_bucket(F.col("CourseDuration"), bins.DURATION_FILL).alias("DurationBucket"),
+                bins.rating_tier(F.col("CourseRating"), bins.RATING_FILL).alias("RatingTier"),
+                F.try_divide(F.col("rating_sum"), F.col("rating_n")).alias("AvgTeacherRating"),
+                F.try_divide(F.col("experience_sum"), F.col("experience_n")).alias("AvgExperience"),
+                (F.col("monthly_rows") * m).alias("MonthlyEnrollments")))
+
+
+def completed_facts(facts: DataFrame) -> DataFrame:
+    """Add what depends on all courses: category totals, and mean teacher values where a course has none."""
     category_units = (facts.where(F.col("CourseCategory").isNotNull())
                       .groupBy("CourseCategory")
                       .agg(F.sum("revenue_units").alias("category_units")))

@@ -6,24 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def enrollment_check_flags(enrollments: DataFrame, course_keys: DataFrame,
-                           teacher_keys: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Enrollments with one boolean column per check (True = fails), and the check names.
+def row_checks() -> dict[str, Column]:
+    """The condition under which an enrollment fails each check that needs no other enrollment.
 
-    ``course_keys`` and ``teacher_keys`` hold each known CourseID and TeacherID
-    once, so the joins cannot fan the ledger out; stored tables let Spark split
-    the hot course.  Repeated deliveries are numbered
-    within their TransactionID (a handful of rows each) in arrival order.
+    ``_course_known`` and ``_teacher_known`` must be set where the ID is in the catalog or the teacher list.
     """
-    course_keys = course_keys.select(F.col("CourseID").alias("_ck")).withColumn("_course_known", F.lit(True))
-    teacher_keys = teacher_keys.select(F.col("TeacherID").alias("_tk")).withColumn("_teacher_known", F.lit(True))
-    arrival = Window.partitionBy("TransactionID").orderBy("RecordedAt", "TransactionDate", "UserID",
-                                                          "CourseID", "TeacherID", "Amount")
-    flagged = (enrollments
-               .join(course_keys, enrollments["CourseID"] == F.col("_ck"), "left")
-               .join(teacher_keys, enrollments["TeacherID"] == F.col("_tk"), "left")
-               .withColumn("_delivery", F.row_number().over(arrival)))
-    checks: dict[str, Column] = {
+    return {
         "null_course": F.col("CourseID").isNull(),
         "unknown_course": F.col("CourseID").isNotNull() & F.col("_course_known").isNull(),
         "null_teacher": F.col("TeacherID").isNull(),
@@ -31,10 +19,32 @@ def enrollment_check_flags(enrollments: DataFrame, course_keys: DataFrame,
         "null_date": F.col("TransactionDate").isNull(),
         "null_amount": F.col("Amount").isNull(),
         "negative_amount": F.coalesce(F.col("Amount") < 0, F.lit(False)),
-        "late_arrival": F.coalesce(F.col("RecordedAt") > F.col("TransactionDate") + F.expr("INTERVAL 1 DAY"),
-                                   F.lit(False)),
-        "repeated_delivery": F.col("_delivery") > 1,
+        "late_arrival": F.coalesce(F.col("RecordedAt") > F.col("TransactionDate") + F.expr("INTERVAL 1 DAY"), F.lit(False)),
     }
+
+
+REPEATED = "repeated_delivery"
+
+
+def with_known_ids(enrollments: DataFrame, course_keys: DataFrame, teacher_keys: DataFrame) -> DataFrame:
+    """Add ``_course_known`` and ``_teacher_known``; the key tables hold each ID once, so the joins cannot fan out."""
+    courses = course_keys.select(F.col("CourseID").alias("_ck")).withColumn("_course_known", F.lit(True))
+    teachers = teacher_keys.select(F.col("TeacherID").alias("_tk")).withColumn("_teacher_known", F.lit(True))
+    return (enrollments.join(courses, enrollments["CourseID"] == F.col("_ck"), "left")
+            .join(teachers, enrollments["TeacherID"] == F.col("_tk"), "left").drop("_ck", "_tk"))
+
+
+def enrollment_check_flags(enrollments: DataFrame, course_keys: DataFrame,
+                           teacher_keys: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Enrollments with one boolean column per check (True = fails), and the check names.
+
+    Stored key tables let Spark split the hot course.  Repeated deliveries are
+    numbered within their TransactionID (a handful of rows each) in arrival order.
+    """
+    arrival = Window.partitionBy("TransactionID").orderBy("RecordedAt", "TransactionDate", "UserID",
+                                                          "CourseID", "TeacherID", "Amount")
+    flagged = with_known_ids(enrollments, course_keys, teacher_keys).withColumn("_delivery", F.row_number().over(arrival))
+    checks = row_checks() | {REPEATED: F.col("_delivery") > 1}
     out = flagged.select(*[F.col(c) for c in enrollments.columns],
                          *[cond.alias(name) for name, cond in checks.items()])
     return out, list(checks)

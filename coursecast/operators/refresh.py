@@ -1,18 +1,20 @@
-"""Incremental maintenance of the course facts.
+"""A stored table of course facts that new enrollments are merged into.
 
-The facts are a function of an additive *state*: the teacher-weighted ledger
-totals per (CourseID, MonthEnd) from ``prepare.course_teacher_month_totals``.
-Sums, counts and row totals of two batches add, so a new batch is folded in by
-aggregating only the new rows and adding them to the stored state; the facts
-(including the global category totals and teacher-mean fills) are then derived
-from the merged state, which is small compared to the ledger.
+The table keeps, per course, its own facts and the monthly totals they come
+from.  Totals of two batches add, so a batch is aggregated alone and merged by
+CourseID.  Courses are dealt into buckets, and only buckets with changed courses
+are written anew.  Category totals and filled-in teacher means depend on all
+courses; they are added as the table is read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.operators.prepare import completed_facts, course_teacher_month_totals, own_facts
+from coursecast.sources.versions import Version, VersionedTable
+
 STATE_KEYS = ["CourseID", "MonthEnd"]
 STATE_MEASURES = ["rows", "amount_units", "amount_n", "rating_sum", "rating_n",
                   "experience_sum", "experience_n", "teacher_rows"]
@@ -26,45 +28,43 @@ def merge_states(*states: DataFrame) -> DataFrame:
     return union.groupBy(*STATE_KEYS).agg(*[F.sum(m).alias(m) for m in STATE_MEASURES])
 
 
-def _log_path(store: str) -> str:
-    return f"{store}/batches"
-
-
-def _state_path(store: str, version: int) -> str:
-    return f"{store}/state/version={version}"
-
-
-def init_store(spark, store: str, state: DataFrame) -> None:
-    """Start a fact store from an initial ledger state (version 0)."""
-    state.write.mode("overwrite").parquet(_state_path(store, 0))
-    spark.createDataFrame([("initial", 0)], "batch string, version int").write.mode("overwrite").parquet(
-        _log_path(store))
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("CourseID"), F.lit(buckets)).cast("int")
 
 
-def _log(spark, store: str) -> list[tuple[str, int]]:
-    # One row per applied batch: a short list, read on the driver.
-    return [(r["batch"], r["version"]) for r in spark.read.parquet(_log_path(store)).collect()]
+def merge_enrollments(spark: SparkSession, path: str, batch: DataFrame, courses: DataFrame, teachers: DataFrame,
+                      source: str, number: int, buckets: int = 32) -> bool:
+    """Merge a batch into the fact table at ``path``, which the first batch creates; false if it was merged before.
 
-
-def current_state(spark, store: str) -> DataFrame:
-    version = max(v for _, v in _log(spark, store))
-    return spark.read.parquet(_state_path(store, version))
-
-
-def apply_batch(spark, store: str, name: str, batch: DataFrame, teachers: DataFrame) -> bool:
-    """Fold a named batch of enrollments into the store; a batch already applied is skipped.
-
-    The merged state is written as a new version before the batch is logged, so
-    an interrupted merge leaves the previous version current and can be rerun.
+    Batches of a ``source`` are numbered upwards, and one with a number that is
+    not above the last is skipped, so a repeated batch changes nothing.  Courses
+    in changed buckets take their attributes from ``courses`` as it is now.  Set
+    ``buckets`` on the first merge, so that a bucket's courses fit one task.
     """
-    from coursecast.operators.prepare import course_teacher_month_totals
-
-    log = _log(spark, store)
-    if any(b == name for b, _ in log):
-        return False
-    version = max(v for _, v in log) + 1
-    merged = merge_states(current_state(spark, store), course_teacher_month_totals(batch, teachers))
-    merged.write.mode("overwrite").parquet(_state_path(store, version))
-    spark.createDataFrame([(name, version)], "batch string, version int").write.mode("append").parquet(
-        _log_path(store))
-    return True
+    table = VersionedTable(spark, path)
+    while True:
+        now = table.current()
+        applied, buckets = now.notes.get("applied", {}), now.notes.get("buckets", buckets)
+        if applied.get(source, -1) >= number:
+            return False
+        staged = table.new_folder()
+        course_teacher_month_totals(batch, teachers).write.parquet(staged)
+        new = spark.read.parquet(staged)
+        changed = sorted(r[0] for r in new.select(_bucket(buckets)).distinct().collect())  # at most one row per bucket
+        states = [new]
+        if now.parts:
+            states.append(table.read(now, [str(b) for b in changed]).select("CourseID", F.inline("months")))
+        months = merge_states(*states)
+        history = months.groupBy("CourseID").agg(F.collect_list(F.struct("MonthEnd", *STATE_MEASURES)).alias("months"))
+        rows = own_facts(months, courses).join(history, "CourseID")
+        folder = table.new_folder()
+        rows.withColumn("_bucket", _bucket(buckets)).repartition("_bucket").write.partitionBy("_bucket").parquet(folder)
+        parts = now.parts | {str(b): f"{folder}/_bucket={b}" for b in changed}
+        notes = {"schema": rows.schema.json(), "buckets": buckets, "applied": applied | {source: number}}
+        if table.publish(Version(now.number + 1, parts, notes)):
+            return True
+
+
+def stored_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The course facts of everything merged so far."""
+    return completed_facts(VersionedTable(spark, path).read())

@@ -150,3 +150,19 @@ def best_price(sweep: DataFrame, key: str = SCENARIO_KEY) -> DataFrame:
 
 __all__ = ["build_scenarios", "align_features", "predict", "score_scenarios", "price_grid",
            "scenario_price_grid", "sweep_prices", "best_price", "FEATURES"]
+
+
+def peer_benchmark(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Beside each scenario, the demand and revenue of sold courses with the same category, level and price band.
+
+    Text must match exactly, and a course without a category or level is nobody's
+    peer.  ``best_peer`` earns most (to the cent; ties go to the lowest CourseID).
+    Without peers the count is 0 and the rest NULL.
+    """
+    alike = ["CourseCategory", "CourseLevel", "PriceBand"]
+    best = F.min_by("CourseID", F.struct(-F.round("CourseRevenue", 2), F.col("CourseID")))
+    peers = facts.dropna(subset=alike).groupBy(*alike).agg(
+        F.count("*").alias("peer_courses"), F.avg("EnrollmentCount").alias("mean_enrollment"),
+        F.avg("CourseRevenue").alias("mean_revenue"), best.alias("best_peer"))
+    return rows.select(SCENARIO_KEY, *alike).join(peers, alike, "left").select(
+        SCENARIO_KEY, F.coalesce("peer_courses", F.lit(0)).alias("peer_courses"), "mean_enrollment", "mean_revenue", "best_peer")

@@ -22,7 +22,7 @@ from coursecast.operators.features import (FEATURES, KEY, NUMERIC_FEATURES, TARG
 from coursecast.plans import fits
 from coursecast.plans.training import (ensure_models, load_winners, model_dir_for,
                                        train_demand_revenue_models)
-from coursecast.session import new_work_dir
+from coursecast.session import new_work_dir, output_dir
 from coursecast.sources import files
 from coursecast.sources.model_store import load_bundle, save_bundle
 from coursecast.sources.schemas import COURSE_FACTS, FACT_COLUMNS
@@ -70,20 +70,14 @@ def winners(spark: SparkSession, data_dir: str) -> dict:
 # ---------------------------------------------------------------- preparation
 
 def prepare_course_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flagship job: facts per sold course, written as headed CSV (replacing earlier output)."""
+    """Flagship job: facts per sold course, written as headed CSV in place of the earlier output."""
     enrollments, courses, teachers = read_core(spark, data_dir)
-    out = new_work_dir(spark, "prepare")
-    state = prepare.course_teacher_month_totals(enrollments, teachers)
-    state.write.mode("overwrite").parquet(f"{out}/ledger_state")
-    state = spark.read.parquet(f"{out}/ledger_state")
-    result = prepare.course_facts_from_state(state, courses)
-    files.write_csv(result, f"{out}/course_facts_csv")
-    course_copies = prepare.course_dimension(courses, [])
-    joined_rows = (state.join(course_copies, "CourseID", "left")
-                   .agg(F.sum(F.col("rows") * F.coalesce("copies", F.lit(1)))).first()[0])
-    written = files.read_csv(spark, f"{out}/course_facts_csv")
+    state = stored(spark, prepare.course_teacher_month_totals(enrollments, teachers), new_work_dir(spark, "ledger-state"))
+    own = stored(spark, prepare.own_facts(state, courses), new_work_dir(spark, "own-facts"))
+    joined_rows, rows = own.agg(F.sum("joined_rows"), F.count("*")).first()
+    written = files.replace_csv(spark, prepare.completed_facts(own), output_dir(spark, "course-facts-csv", data_dir))
     log.info("joined enrollments: %s rows x %s columns; course facts: %s rows x %s columns",
-             joined_rows, len(enrollments.columns) + 9, written.count(), len(written.columns))
+             joined_rows, len(enrollments.columns) + 9, rows, len(written.columns))
     return written
 
 
@@ -172,12 +166,11 @@ def enrollments_by_experience_bucket(spark: SparkSession, data_dir: str) -> Data
 
 
 def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the four raw tables as typed Parquet and report validation counts."""
-    out = new_work_dir(spark, "landed")
+    """Land the four raw tables as typed Parquet in place of earlier ones, and report validation counts."""
     reports = []
     for name in ("courses", "teachers", "learners", "enrollments"):
-        files.land_table(read_table(spark, data_dir, name), f"{out}/{name}")
-        reports.append(quality.table_validation(name, spark.read.parquet(f"{out}/{name}")))
+        landed = files.replace_table(spark, read_table(spark, data_dir, name), output_dir(spark, f"landed-{name}", data_dir))
+        reports.append(quality.table_validation(name, landed))
     result = reports[0]
     for r in reports[1:]:
         result = result.unionByName(r)
@@ -186,9 +179,7 @@ def land_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_course_facts_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts written as headed CSV and read back with the declared schema."""
-    out = new_work_dir(spark, "facts-csv")
-    files.write_csv(facts(spark, data_dir), f"{out}/course_facts")
-    return files.read_csv(spark, f"{out}/course_facts")
+    return files.replace_csv(spark, facts(spark, data_dir), output_dir(spark, "reloaded-facts-csv", data_dir))
 
 
 def enrollment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,25 +197,17 @@ REFRESH_CUTOFF = "2025-07-01 00:00:00"
 
 
 def merge_new_enrollments_into_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts over rows recorded before the cutoff, then the later rows merged in.
+    """Store the facts over rows recorded before the cutoff, then merge the later rows into them by CourseID.
 
-    The stored state is the additive ledger state; the new batch is aggregated
-    on its own and added, and a batch already applied (by its name) is skipped,
-    so rerunning the same batch changes nothing.
+    A rerun on the same files finds both batches merged and changes nothing.
     """
     enrollments, courses, teachers = read_core(spark, data_dir)
     cutoff = F.to_timestamp_ntz(F.lit(REFRESH_CUTOFF))
-    store = new_work_dir(spark, "refresh")
-    existing = prepare.course_teacher_month_totals(enrollments.where(F.col("RecordedAt") < cutoff), teachers)
-    refresh.init_store(spark, store, existing)
-    batch = enrollments.where(F.col("RecordedAt") >= cutoff)
-    name = f"recorded-from-{REFRESH_CUTOFF}"
-    for _ in range(2):  # the second application of the same batch is a no-op
-        refresh.apply_batch(spark, store, name, batch, teachers)
-    state = refresh.current_state(spark, store)
-    result = prepare.course_facts_from_state(state, courses)
-    return result.select("CourseID", "CourseRevenue", "EnrollmentCount", "AvgTeacherRating",
-                         "AvgExperience", "CategoryRevenue", "MonthlyEnrollments")
+    table = output_dir(spark, f"merged-facts-{files.content_mark(spark, data_dir)}", data_dir)
+    for number, batch in enumerate((enrollments.where(F.col("RecordedAt") < cutoff), enrollments.where(F.col("RecordedAt") >= cutoff))):
+        refresh.merge_enrollments(spark, table, batch, courses, teachers, "ledger", number)
+    return refresh.stored_facts(spark, table).select("CourseID", "CourseRevenue", "EnrollmentCount", "AvgTeacherRating",
+                                                     "AvgExperience", "CategoryRevenue", "MonthlyEnrollments")
 
 
 # ---------------------------------------------------------------- exploration
@@ -498,15 +481,10 @@ def recommend_optimal_price(spark, data_dir):
 
 
 def plan_scenarios(spark, data_dir):
-    """Scores and best grid price per scenario, written as one result table."""
-    scores = score_course_scenarios(spark, data_dir)
-    best = recommend_optimal_price(spark, data_dir)
-    out = new_work_dir(spark, "plan")
-    (scores.join(best, "scenario_id")
-     .select("scenario_id", "predicted_enrollment", "predicted_revenue", "best_price", "max_revenue",
-             "at_boundary")
-     .write.mode("overwrite").parquet(out))
-    return spark.read.parquet(out)
+    """Scores and best grid price per scenario, written as one result table in place of the earlier one."""
+    plan = score_course_scenarios(spark, data_dir).join(recommend_optimal_price(spark, data_dir), "scenario_id").select(
+        "scenario_id", "predicted_enrollment", "predicted_revenue", "best_price", "max_revenue", "at_boundary")
+    return files.replace_table(spark, plan, output_dir(spark, "scenario-plan", data_dir))
 
 
 def catalog_repricing_uplift(spark, data_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -44,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local["):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="coursecast-"))
         root = spark.sparkContext.getCheckpointDir()
@@ -54,3 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named path under the checkpoint root for one job run; Spark creates it on the first write."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps its result for a data folder: the same place in every run, so that a run replaces the one before."""
+    return f"{checkpoint_root(spark)}/outputs/{job}-{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"

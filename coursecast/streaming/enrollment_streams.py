@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions.numbers import money_units, units_to_money
-from coursecast.operators import prepare, scenarios
+from coursecast.operators import prepare, quality, refresh, scenarios
 from coursecast.sources.schemas import ENROLLMENTS, SCENARIOS
 from coursecast.sources.tables import nan_as_null
-from coursecast.streaming.latest_totals import follow_totals, run_available
+from coursecast.sources.versions import Version, VersionedTable
+from coursecast.streaming.latest_totals import compact_totals, follow_totals, run_available
 
 
 def read_stream(spark: SparkSession, landing: str, schema=ENROLLMENTS, files_per_batch: int = 1) -> DataFrame:
@@ -25,7 +26,7 @@ def read_stream(spark: SparkSession, landing: str, schema=ENROLLMENTS, files_per
 
 
 def _month_totals(spark: SparkSession, landing: str, root: str, teachers: DataFrame, files_per_batch: int) -> DataFrame:
-    rows = read_stream(spark, landing, ENROLLMENTS, files_per_batch).where(F.col("CourseID").isNotNull()).select(
+    rows = read_stream(spark, landing, ENROLLMENTS, files_per_batch).dropna(subset=["CourseID", "TransactionDate"]).select(
         "CourseID", "TeacherID", F.last_day("TransactionDate").alias("MonthEnd"), F.lit(1).cast("long").alias("rows"),
         money_units(F.col("Amount")).alias("amount_units"), F.col("Amount").isNotNull().cast("long").alias("amount_n"))
     return follow_totals(spark, prepare.weighted_month_totals(rows, teachers), root, ["CourseID", "MonthEnd"])
@@ -39,9 +40,18 @@ def _course_money(spark: SparkSession, landing: str, root: str, files_per_batch:
 
 
 def follow_course_facts(spark: SparkSession, landing: str, root: str, courses: DataFrame, teachers: DataFrame,
-                        files_per_batch: int = 1) -> DataFrame:
-    """Course facts of everything that has landed; category totals and teacher means are derived as the table is read."""
-    return prepare.course_facts_from_state(_month_totals(spark, landing, root, teachers, files_per_batch), courses)
+                        files_per_batch: int = 1, buckets: int = 32) -> DataFrame:
+    """Merge everything that has landed into a fact table by CourseID; returns the facts.
+
+    A micro-batch replayed after a stop carries a number that the table has seen, and is skipped.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        refresh.merge_enrollments(spark, f"{root}/facts", batch, courses, teachers, "stream", batch_id + 1, buckets)
+
+    if not VersionedTable(spark, f"{root}/facts").current().number:
+        sink(spark.createDataFrame([], ENROLLMENTS), -1)
+    run_available(read_stream(spark, landing, ENROLLMENTS, files_per_batch), root, sink)
+    return refresh.stored_facts(spark, f"{root}/facts")
 
 
 def follow_monthly_enrollments(spark: SparkSession, landing: str, root: str, courses: DataFrame, teachers: DataFrame,
@@ -66,6 +76,19 @@ def follow_category_revenue(spark: SparkSession, landing: str, root: str, course
             .agg(units_to_money(units).alias("CategoryRevenue"), F.count_distinct("CourseID").alias("Courses")))
 
 
+COMPACTED = {"stream_course_sales": ["CourseID"], "stream_monthly_enrollments": ["CourseID", "MonthEnd"]}
+
+
+def compact_stream_tables(spark: SparkSession, roots: dict[str, str]) -> DataFrame:
+    """Fold outdated changes out of the tables behind course sales and monthly enrollments.
+
+    ``roots`` gives the folder that each stream in ``COMPACTED`` keeps its table
+    in.  The streams may go on meanwhile.
+    """
+    return spark.createDataFrame([(name, *compact_totals(spark, roots[name], keys)) for name, keys in COMPACTED.items()],
+                                 "table_name string, keys bigint, stored_before bigint, stored_after bigint")
+
+
 def run_scenario_scoring_stream(spark: SparkSession, inbox: str, root: str,
                                 enrollment_bundle, revenue_bundle, files_per_batch: int = 1) -> DataFrame:
     """Score submitted scenarios with the saved models, appending each batch once.
@@ -82,3 +105,65 @@ def run_scenario_scoring_stream(spark: SparkSession, inbox: str, root: str,
 
     run_available(read_stream(spark, inbox, SCENARIOS, files_per_batch), root, sink)
     return spark.read.parquet(f"{root}/scored").select("scenario_id", "predicted_enrollment", "predicted_revenue")
+
+
+def follow_unique_enrollments(spark: SparkSession, landing: str, root: str, files_per_batch: int = 1) -> DataFrame:
+    """The ledger without repeated deliveries: each TransactionID is written once, as it first arrives.
+
+    Spark's state keeps every TransactionID for good, so a repeat is recognised
+    however late it comes, and the file sink commits each micro-batch once.  For
+    ledgers beyond executor memory use the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    arrivals = spark.readStream.schema(ENROLLMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    query = (arrivals.dropDuplicates(["TransactionID"]).writeStream.format("parquet").option("path", f"{root}/ledger")
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(ENROLLMENTS).parquet(f"{root}/ledger")
+
+
+def follow_enrollment_quality(spark: SparkSession, landing: str, root: str, courses: DataFrame, teachers: DataFrame,
+                              files_per_batch: int = 1) -> DataFrame:
+    """Failures per check over everything that has landed, brought up to date after each micro-batch.
+
+    Every micro-batch is read once with all its rows and once with the first
+    deliveries only, which Spark's state tells apart; the difference is the
+    repeats.  A batch's counts are added to those stored, under the batch's
+    number, so a replayed batch adds nothing.
+    """
+    table = VersionedTable(spark, f"{root}/counts")
+    known_courses, known_teachers = courses.select("CourseID").distinct(), teachers.select("TeacherID").distinct()
+    checks = quality.row_checks()
+    seen = ["CourseID", "TeacherID", "TransactionDate", "Amount", "RecordedAt"]
+    arrivals = read_stream(spark, landing, ENROLLMENTS, files_per_batch)
+    first = arrivals.dropDuplicates(["TransactionID"]).select(F.lit(True).alias("_first"), *[
+        F.lit(None).cast(ENROLLMENTS[c].dataType).alias(c) for c in seen])
+    marked = arrivals.select(F.lit(False).alias("_first"), *seen).unionByName(first)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        # Equal failures of a course and teacher become one row before the joins.
+        flags = {name: failed for name, failed in checks.items() if not name.startswith("unknown")}
+        alike = batch.groupBy("_first", "CourseID", "TeacherID", *[failed.alias(name) for name, failed in flags.items()]).agg(
+            F.count("*").alias("_rows"))
+        matched = quality.with_known_ids(alike, known_courses, known_teachers)
+
+        def rows(condition):
+            return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
+
+        every = ~F.col("_first")
+        counts = matched.agg(rows(every).alias("rows"), rows(F.col("_first")).alias("first"), *[
+            rows(every & (F.col(name) if name in flags else failed)).alias(name) for name, failed in checks.items()]).first().asDict()
+        found = {"rows": counts["rows"], quality.REPEATED: counts["rows"] - counts["first"]} | {name: counts[name] for name in checks}
+        table.change(lambda now: None if now.notes.get("batch", -1) >= batch_id else Version(notes={
+            "batch": batch_id, "counts": {name: n + now.notes.get("counts", {}).get(name, 0) for name, n in found.items()}}))
+
+    run_available(marked, root, sink)
+    return quality_counts(spark, root)
+
+
+def quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The counts after the last finished micro-batch: a row for each check."""
+    counts = VersionedTable(spark, f"{root}/counts").current().notes.get("counts", {})
+    total = counts.get("rows", 0)
+    return spark.createDataFrame([(name, counts.get(name, 0), counts[name] / total if total else None)
+                                  for name in (*quality.row_checks(), quality.REPEATED)], "check_name string, failing bigint, share double")

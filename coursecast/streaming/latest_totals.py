@@ -1,10 +1,10 @@
 """Totals per key kept current by a stream, in Spark's own aggregation state.
 
 The stream aggregates in update mode, so a micro-batch delivers the full totals
-of the keys it changed.  They are written to a folder named by the batch, and
-the newest row of a key counts.  A micro-batch replayed after a restart writes
-the same totals to the same folder: nothing is lost or counted twice, and the
-rows of other keys are not touched.
+of the keys it changed.  They are written to a folder of their own, which then
+joins the versioned table; the newest row of a key counts.  A micro-batch
+replayed after a restart finds its number taken and adds nothing.  Compaction
+folds outdated rows away, also while the stream goes on.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.sources.versions import Version, VersionedTable
+
 
 def run_available(stream: DataFrame, root: str, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Process everything that has arrived, in micro-batches, then stop.
@@ -27,17 +29,58 @@ def run_available(stream: DataFrame, root: str, sink: Callable[[DataFrame, int],
     query.awaitTermination()
 
 
+def _table(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/totals")
+
+
 def follow_totals(spark: SparkSession, totals: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
     """Bring the table under ``root`` up to date with a streaming aggregation by ``keys``; returns its current rows."""
+    table = _table(spark, root)
+    schema = totals.withColumn("_batch", F.lit(0).cast("bigint")).schema.json()
     # A table without rows, so that a stream without input has a result too.
-    spark.createDataFrame([], totals.schema).write.mode("overwrite").parquet(f"{root}/changes/batch=-1")
-    run_available(totals, root, lambda changed, batch_id: changed.write.mode("overwrite").parquet(
-        f"{root}/changes/batch={batch_id}"), "update")
+    table.change(lambda now: None if now.number else Version(notes={"schema": schema, "batch": -1}))
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        folder = table.new_folder()
+        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        table.change(lambda now: None if now.notes["batch"] >= batch_id else Version(
+            parts=now.parts | {f"batch-{batch_id}": folder}, notes={"schema": schema, "batch": batch_id}))
+
+    run_available(totals, root, sink, "update")
     return current_totals(spark, root, keys)
 
 
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = F.struct(*[c for c in changes.columns if c not in keys])
+    return changes.groupBy(*keys).agg(F.max_by(totals, "_batch").alias("_newest")).select(*keys, "_newest.*")
+
+
 def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The newest totals of every key."""
-    changes = spark.read.parquet(f"{root}/changes")
-    totals = F.struct(*[c for c in changes.columns if c not in (*keys, "batch")])
-    return changes.groupBy(*keys).agg(F.max_by(totals, "batch").alias("_newest")).select(*keys, "_newest.*")
+    return _newest(_table(spark, root).read(), keys).drop("_batch")
+
+
+def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> tuple[int, int, int]:
+    """Replace the changes stored so far by the newest row of each key; returns keys, rows before and rows after.
+
+    Batches that arrive meanwhile stay as they are and still count as newer.
+    Readers see the same rows throughout.  Without outdated rows nothing changes.
+    """
+    table = _table(spark, root)
+    now = table.current()
+    changes = table.read(now)
+    before, newest = changes.count(), _newest(changes, keys)
+    if len(now.parts) < 2:
+        return before, before, before
+    folder = table.new_folder()
+    newest.write.parquet(folder)
+    kept = spark.read.schema(newest.schema).parquet(folder).count()
+
+    def fold(latest: Version) -> Version | None:
+        if not now.parts.items() <= latest.parts.items():  # another compaction was faster
+            return None
+        later = {name: part for name, part in latest.parts.items() if name not in now.parts}
+        return Version(parts={f"upto-{now.notes['batch']}": folder} | later, notes=latest.notes)
+
+    table.change(fold)
+    return kept, before, kept
