@@ -55,8 +55,9 @@ def forecast_demand(monthly: DataFrame, month: dt.date) -> DataFrame:
     ``monthly`` has CourseID, MonthEnd and Enrollments; a month without a row had
     none.  A forecast is a mean over all earlier months since the course first
     sold in which recent months count more, scaled so that the forecasts of the
-    six months before would have met total demand.  How fast older months fade
-    is the choice of ``MEMORIES`` with the least error over those six months.
+    six months before would have met the total demand for courses already
+    selling.  How fast older months fade is the choice of ``MEMORIES`` with the
+    least error over those six months.
 
     The six months before ``month`` are forecast in the same way, each from
     earlier months alone: ``backtest_mae`` is the mean absolute error,
@@ -77,11 +78,11 @@ def forecast_demand(monthly: DataFrame, month: dt.date) -> DataFrame:
     months = F.col("_target") - F.col("_first")
     levels = [F.when(months > 0, F.col(f"_sum{k}") * (1 - w) / (1 - F.pow(F.lit(w), months))).otherwise(0.0).alias(f"_level{k}")
               for k, w in enumerate(MEMORIES)]
-    levelled = totals.select("CourseID", "_target", "_actual", "_before", *levels)
-    tuning = _tuning(levelled, target)
+    levelled = totals.select("CourseID", "_target", "_actual", "_before", (months > 0).alias("_sold_before"), *levels)
+    tuning = _tuning(levelled.where("_sold_before"), target)
     memory = F.array(*[F.col(f"_level{k}") for k in range(len(MEMORIES))])
-    forecast = levelled.join(F.broadcast(tuning), "_target", "left").withColumn(
-        "_forecast", memory[F.coalesce("_memory", F.lit(0))] * F.coalesce("_scale", F.lit(1.0)))
+    forecast = levelled.where(F.col("_target") >= target - BACKTEST_MONTHS).join(F.broadcast(tuning), "_target", "left").withColumn(
+        "_forecast", F.round(memory[F.coalesce("_memory", F.lit(0))] * F.coalesce("_scale", F.lit(1.0)), 9))  # the order of sums does not show
     tested = F.col("_target") < target
 
     def mean_error(of: Column) -> Column:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
-from coursecast.operators import prepare
+from coursecast.operators import prepare, quality
 from coursecast.sources.schemas import COURSES, ENROLLMENTS, TEACHERS
+from coursecast.sources.versions import VersionedTable
 from coursecast.streaming import enrollment_streams as es
+from coursecast.streaming import latest_totals
 
 
 def _tables(spark):
@@ -64,7 +66,7 @@ def test_a_batch_writes_only_the_keys_it_changed(spark, tmp_path):
     for wave in ([1, 2], [3]):
         _land(ledger, land, wave)
         es.follow_course_sales(spark, land, root, courses)
-    changed = spark.read.parquet(f"{root}/changes").where("batch = 1")
+    changed = VersionedTable(spark, f"{root}/totals").read(parts=["batch-1"])
     assert [r["CourseID"] for r in changed.collect()] == ["C2"]
 
 
@@ -72,3 +74,89 @@ def test_stream_without_input_is_empty(spark, tmp_path):
     courses, _, _ = _tables(spark)
     (tmp_path / "landing").mkdir()
     assert es.follow_course_sales(spark, str(tmp_path / "landing"), str(tmp_path / "sales"), courses).count() == 0
+
+
+def _forget_last_commit(root):
+    """As if the job had died after writing a batch and before committing it."""
+    last = max(int(p.name) for p in (root / "checkpoint" / "commits").iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (root / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+
+
+def test_facts_merged_from_a_stream_survive_a_replayed_batch(spark, tmp_path):
+    courses, teachers, ledger = _tables(spark)
+    land, root = str(tmp_path / "landing"), tmp_path / "facts"
+    for wave in ([1, 2], [3, 4, 5, 6]):
+        _land(ledger, land, wave)
+        es.follow_course_facts(spark, land, str(root), courses, teachers)
+        _forget_last_commit(root)
+        facts = es.follow_course_facts(spark, land, str(root), courses, teachers)
+    assert sorted(facts.collect()) == sorted(prepare.course_facts(ledger, courses, teachers).collect())
+
+
+def test_unique_ledger_knows_late_repeats_and_survives_a_replay(spark, tmp_path):
+    _, _, ledger = _tables(spark)
+    land, root = str(tmp_path / "landing"), tmp_path / "unique"
+    (tmp_path / "landing").mkdir()
+    assert es.follow_unique_enrollments(spark, land, str(root)).count() == 0
+    for wave in ([1, 2], [3, 5], [1, 4, 6]):  # delivery 1 comes again much later
+        _land(ledger, land, wave)
+        es.follow_unique_enrollments(spark, land, str(root))
+        _forget_last_commit(root)
+        found = es.follow_unique_enrollments(spark, land, str(root))
+    key = repr
+    assert sorted(found.collect(), key=key) == sorted(ledger.distinct().collect(), key=key)
+
+
+def test_quality_counts_match_the_report_after_every_batch(spark, tmp_path):
+    courses, teachers, ledger = _tables(spark)
+    land, root = str(tmp_path / "landing"), tmp_path / "quality"
+    (tmp_path / "landing").mkdir()
+    empty = es.follow_enrollment_quality(spark, land, str(root), courses, teachers).collect()
+    assert len(empty) == 9 and all(r["failing"] == 0 and r["share"] is None for r in empty)
+    for wave in ([1, 2], [3, 5], [1, 4, 6]):
+        _land(ledger, land, wave)
+        es.follow_enrollment_quality(spark, land, str(root), courses, teachers)
+        _forget_last_commit(root)
+        found = es.follow_enrollment_quality(spark, land, str(root), courses, teachers)
+        landed = spark.read.schema(ENROLLMENTS).parquet(land)
+        flagged, checks = quality.enrollment_check_flags(landed, courses.select("CourseID").distinct(), teachers.select("TeacherID"))
+        report = quality.quality_report(quality.quarantine_rows(flagged, checks, ["TransactionID"]), checks, landed.count())
+        assert sorted(found.collect()) == sorted(report.collect())
+
+
+def test_compaction_changes_storage_and_not_the_rows(spark, tmp_path, monkeypatch):
+    courses, teachers, ledger = _tables(spark)
+    land, roots = str(tmp_path / "landing"), {name: str(tmp_path / name) for name in es.COMPACTED}
+
+    def follow():
+        return [es.follow_course_sales(spark, land, roots["stream_course_sales"], courses),
+                es.follow_monthly_enrollments(spark, land, roots["stream_monthly_enrollments"], courses, teachers)]
+
+    for wave in ([1, 2], [3], [1]):
+        _land(ledger, land, wave)
+        follow()
+    # A batch arrives while the first compaction is at work.
+    inner = latest_totals._newest
+    arrived = []
+
+    def slow(changes, keys):
+        if not arrived:
+            arrived.append(True)
+            _land(ledger, land, [6])
+            follow()
+        return inner(changes, keys)
+
+    monkeypatch.setattr(latest_totals, "_newest", slow)
+    es.compact_stream_tables(spark, roots)
+    before = [sorted(rows.collect()) for rows in follow()]
+    final = {r["table_name"]: tuple(r)[1:] for r in es.compact_stream_tables(spark, roots).collect()}
+    again = {r["table_name"]: tuple(r)[1:] for r in es.compact_stream_tables(spark, roots).collect()}
+    after = [sorted(rows.collect()) for rows in follow()]
+    landed = spark.read.schema(ENROLLMENTS).parquet(land)
+    assert before == after == [sorted(prepare.course_sales(landed, courses).collect()),
+                               sorted(prepare.monthly_course_enrollments(landed, courses, teachers).collect())]
+    for name, (keys, stored_before, stored_after) in final.items():
+        assert keys == stored_after <= stored_before and again[name] == (keys, keys, keys)
+    _land(ledger, land, [4])
+    assert {r["CourseID"] for r in follow()[0].collect()} == {"C1", "C2", "C9"}
