@@ -47,6 +47,7 @@ def unpack_block(planes: list[bytes], n: int) -> np.ndarray:
     return np.ascontiguousarray(rows.T).view("<u4").ravel()
 
 
+SLICE_BYTES = 4 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 LETTERS = (LOWER >= 97) & (LOWER <= 122)
@@ -85,16 +86,17 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of consecutive texts laid end to end, each closed by ``end_id``, and the number of ids of each."""
-        for _, _, data, bounds in text_slices(texts):
+        for _, _, data, bounds in text_slices(texts, SLICE_BYTES):
             if self.lowers:
                 lower = LOWER[data]
                 whole = lower.tobytes()
                 if not any(token in whole for token in self.special):  # these count as written
                     data = lower
             starts, ends = word_spans(data, bounds)
-            cuts = np.flatnonzero(MARKS[data[1:]] & LETTERS[data[:-1]]) + 1
-            cuts = cuts[~np.isin(cuts, bounds)]
-            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+            inner = np.zeros(len(data) + 1, dtype=bool)
+            inner[1:-1] = MARKS[data[1:]] & LETTERS[data[:-1]]
+            inner[bounds] = False
+            starts, ends = (_with(inner, places) for places in (starts, ends))
             spans = SpanTable(data, starts, ends)
             kinds, whole = spans.distinct, data.tobytes()
             words = [whole[a:b] for a, b in zip(starts[kinds].tolist(), ends[kinds].tolist(), strict=True)]
@@ -115,6 +117,13 @@ class WordEncoder:
             yield ids, np.diff(upto[first + np.arange(len(first))])
 
 
+def _with(flags: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Flagged positions and ``places``, in order."""
+    both = flags.copy()
+    both[places] = True
+    return np.flatnonzero(both)
+
+
 def _with_room(values: np.ndarray, size: int) -> np.ndarray:
     return values if size <= len(values) else np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
 
