@@ -41,6 +41,23 @@ def courses_taken_together(enrollments: DataFrame, companions: int = 10) -> Data
             .select("CourseID", F.col("rank").cast("bigint").alias("rank"), "OtherCourseID", "Learners", "overlap"))
 
 
+def next_courses(enrollments: DataFrame, courses: DataFrame, companions: DataFrame, wanted: int = 5) -> DataFrame:
+    """For each learner, the courses not yet taken that are the strongest companions of those taken.
+
+    ``companions`` comes from ``courses_taken_together``.  A course's score adds
+    up its overlap with every taken course that lists it; ``BecauseOf`` is the
+    one with the largest.  Ties go to the lowest CourseID.
+    """
+    taken = enrollments.select("UserID", "CourseID").dropna().distinct()
+    on_offer = companions.join(courses.select(F.col("CourseID").alias("OtherCourseID")).distinct(), "OtherCourseID", "left_semi")
+    scored = taken.join(on_offer, "CourseID").groupBy("UserID", "OtherCourseID").agg(
+        F.sum("overlap").alias("score"), F.min_by("CourseID", F.struct(-F.col("overlap"), F.col("CourseID"))).alias("BecauseOf"))
+    new = scored.withColumnRenamed("OtherCourseID", "CourseID").join(taken, ["UserID", "CourseID"], "left_anti")
+    order = Window.partitionBy("UserID").orderBy(F.desc(F.round("score", 9)), "CourseID")
+    return new.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= wanted).select(
+        "UserID", "rank", "CourseID", "score", "BecauseOf")
+
+
 MEMORIES = (0.5, 0.7, 0.85, 0.95)  # how much a month counts compared with the month after it
 BACKTEST_MONTHS = 6
 

@@ -10,7 +10,7 @@ broadcast of a single row.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,11 +63,12 @@ def null_counts(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*structs)))
 
 
-def grouped_quantiles(rows: DataFrame, group: str, value: str, probabilities: Sequence[float],
+def grouped_quantiles(rows: DataFrame, group: str, value: str, probabilities: Sequence[float | Callable[[Column], Column]],
                       exact: bool = True) -> DataFrame:
     """``group`` and ``q``, the quantiles of the non-null ``value`` in each non-null group.
 
-    Exact ones interpolate linearly between order statistics.  Approximate
+    Exact ones interpolate linearly between order statistics; instead of a
+    probability, a function of the group's row count may give a rank from 0.  Approximate
     quantiles cut each group's distinct values into even slices, the row counts
     of the slices tell which of them hold the wanted ranks, and only those are
     sorted: no task sees a whole group.  The cuts decide the balance of the
@@ -84,7 +85,7 @@ def grouped_quantiles(rows: DataFrame, group: str, value: str, probabilities: Se
     slices = (sliced.groupBy(group, "_slice").agg(F.sum("_times").alias("_rows"))
               .withColumn("_upto", F.sum("_rows").over(Window.partitionBy(group).orderBy("_slice")))
               .withColumn("_n", F.sum("_rows").over(Window.partitionBy(group))))
-    places = F.array(*[F.struct(F.lit(i).alias("i"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("place"))
+    places = F.array(*[F.struct(F.lit(i).alias("i"), (p(F.col("_n")).cast("double") if callable(p) else F.lit(float(p)) * (F.col("_n") - 1)).alias("place"))
                        for i, p in enumerate(probabilities)])
     wanted = (slices.select("*", F.inline(places))
               .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("_rank"))

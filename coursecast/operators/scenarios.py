@@ -7,12 +7,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.functions import bins
 from coursecast.functions.numbers import parse_number_text, truncate_toward_zero
 from coursecast.operators.features import CATEGORICAL_FEATURES, FEATURES, encoded_columns
+from coursecast.operators.profile import grouped_quantiles
 
 SCENARIO_KEY = "scenario_id"
 # Text that marks a derived feature as not computed (the original form's behaviour).
@@ -166,3 +167,35 @@ def peer_benchmark(rows: DataFrame, facts: DataFrame) -> DataFrame:
         F.avg("CourseRevenue").alias("mean_revenue"), best.alias("best_peer"))
     return rows.select(SCENARIO_KEY, *alike).join(peers, alike, "left").select(
         SCENARIO_KEY, F.coalesce("peer_courses", F.lit(0)).alias("peer_courses"), "mean_enrollment", "mean_revenue", "best_peer")
+
+
+def prediction_ranges(rows: DataFrame, scores: DataFrame, tested: DataFrame, facts: DataFrame) -> DataFrame:
+    """Low and high ends around each scenario's predictions, as wide as the errors on test courses of its price band.
+
+    ``tested`` has the saved models' predictions for test courses.  The margin is
+    the smallest error that at least nine tenths of n + 1 courses stay within, or
+    the largest one, and NULL for a band without test courses.  Free courses say
+    nothing about revenue, and a free scenario's revenue is 0 for certain.
+    """
+    errors = tested.join(facts.select("CourseID", "PriceBand", "CoursePrice"), "CourseID").where(
+        (F.col("target") != "CourseRevenue") | ~F.coalesce(F.col("CoursePrice") == 0, F.lit(False))).select(
+        F.concat_ws("/", "target", "PriceBand").alias("_band"), F.abs(F.col("label") - F.col("prediction")).alias("_error"))
+    # Nine tenths of n + 1, rounded up in whole numbers, as a rank from 0.
+    margins = grouped_quantiles(errors, "_band", "_error", [lambda n: F.least(F.floor((9 * n + 18) / 10), n) - 1])
+
+    def margin(target: str) -> DataFrame:
+        return F.broadcast(margins.where(F.col("_band").startswith(target)).select(  # a row per price band
+            F.substring_index("_band", "/", -1).alias("PriceBand"), F.col("q")[0].alias(f"_{target}")))
+
+    ranged = (rows.select(SCENARIO_KEY, "PriceBand", "CoursePrice").join(scores, SCENARIO_KEY)
+              .join(margin("EnrollmentCount"), "PriceBand", "left").join(margin("CourseRevenue"), "PriceBand", "left"))
+
+    def end(sign: int, prediction: str, width: str) -> Column:
+        return F.col(prediction) + sign * F.col(width)
+
+    def money(sign: int) -> Column:
+        return F.when(F.col("CoursePrice") == 0, 0.0).otherwise(end(sign, "predicted_revenue", "_CourseRevenue"))
+
+    return ranged.select(SCENARIO_KEY, end(-1, "predicted_enrollment", "_EnrollmentCount").alias("enrollment_low"),
+                         end(1, "predicted_enrollment", "_EnrollmentCount").alias("enrollment_high"),
+                         money(-1).alias("revenue_low"), money(1).alias("revenue_high"))
