@@ -7,12 +7,20 @@ are searched relative to their context.  The shard answers each block with a sho
 code per pair, and the block's texts are scored from those answers.  No
 part of the model is ever in one place, so it may grow with the corpus.
 
+A block sends at most ``FANOUT`` lists.  If there are more shards than that, the
+lists of ``FANOUT`` blocks are added up first and the sum is split further, and
+answers take the same way back.  So the number of lists grows with the corpus,
+and not with the number of blocks times that of shards.
+
 The probability of a word after another is (pairs + M * P(word)) / (context + M):
 counts smoothed towards the single-word probability P, which is exact.
 """
 
 from __future__ import annotations
 
+import itertools
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,10 +38,12 @@ ADDED = 0.1  # added to every word count
 END = np.uint64(0x51F0_0D5E_ED0F_7E47)  # hash of the end of a text, which also stands before its first word
 BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 8 << 20
+FANOUT = 256
 _READER = WordReader(lower=True)
 
-_BLOCKS = ("_block string, _shard int, words binary, word_counts binary, contexts binary, fanout binary, "
-           "followers binary, pair_counts binary, keys binary, tokens binary, texts binary, common binary")
+_LISTS = ("_block string, _shard int, words binary, word_counts binary, contexts binary, fanout binary, "
+          "followers binary, pair_counts binary")
+_BLOCKS = f"{_LISTS}, keys binary, tokens binary, texts binary, common binary"
 _ANSWERS = "_block string, _shard int, word_counts binary, pair_codes binary, n_tokens bigint, n_words bigint"
 _ANSWER_SCHEMA = pa.schema([("_block", pa.string()), ("_shard", pa.int32()), ("word_counts", pa.binary()),
                             ("pair_codes", pa.binary()), ("n_tokens", pa.int64()), ("n_words", pa.int64())])
@@ -85,16 +95,17 @@ class Trie:
         new[1:] = contexts[1:] != contexts[:-1]
         self.contexts = EliasFano(contexts[new])
         self.pointers = EliasFano(np.flatnonzero(new))
-        number = (np.cumsum(new) - 1).astype(np.uint64)
-        self.followers = EliasFano(number << np.uint64(40) | followers)
+        number = np.cumsum(new) - 1
+        self.followers = EliasFano(self.pointers.all()[number] << np.uint64(40) | followers)
         self.codes = memory_mapped(quantised(counts))
 
     def lookup(self, contexts: np.ndarray, fanout: np.ndarray, followers: np.ndarray) -> np.ndarray:
         """Codes of pairs, 0 where unseen: rising contexts with ``fanout`` rising followers each."""
         number, held = self.contexts.successors(contexts)
-        number, held = np.repeat(number, fanout), np.repeat(held, fanout)
+        pointer = np.repeat(self.pointers.all()[number[held]], fanout[held])
+        held = np.repeat(held, fanout)
         codes = np.zeros(len(followers), dtype=np.uint16)
-        place, found = self.followers.successors(number[held].astype(np.uint64) << np.uint64(40) | followers[held])
+        place, found = self.followers.successors(pointer << np.uint64(40) | followers[held])
         at = np.flatnonzero(held)[found]
         codes[at] = self.codes[place[found]]
         return codes
@@ -119,6 +130,29 @@ def _unpacked(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _pair_order(context: np.ndarray, follower: np.ndarray, common: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs by rising shard, and the shard of each in that order; followers are given by their leading bits."""
+    shard = pair_shards(context, follower << np.uint64(24), common, shards)
+    order = np.argsort(shard.astype(np.uint16 if shards < 1 << 16 else np.int64), kind="stable")
+    return order, shard[order]
+
+
+def _lists(block: str, words: np.ndarray, word_counts: np.ndarray, context: np.ndarray, follower: np.ndarray, pair_counts: np.ndarray,
+           shards: int, common: np.ndarray) -> list[dict]:
+    """A row for each shard that holds some of these words and pairs, both given in rising order."""
+    word_shard = shard_of(words, shards)
+    order, pair_shard = _pair_order(context, follower, common, shards)
+    table = []
+    for shard in np.union1d(word_shard, pair_shard).tolist():
+        own = slice(*np.searchsorted(word_shard, [shard, shard + 1]))
+        these = order[slice(*np.searchsorted(pair_shard, [shard, shard + 1]))]
+        contexts, fanout = np.unique(context[these], return_counts=True)
+        table.append({"_block": block, "_shard": shard, "words": _packed(words[own], 8), "word_counts": _packed(word_counts[own], 6),
+                      "contexts": _packed(contexts, 8), "fanout": _packed(fanout, 4), "followers": _packed(follower[these], 5),
+                      "pair_counts": _packed(pair_counts[these], 6)})
+    return table
+
+
 def _split_blocks(shards: int, common: np.ndarray):
     """Turn documents into a row per block and shard with its distinct words and pairs, and one with the block's tokens."""
     schema = to_arrow_schema(T._parse_datatype_string(_BLOCKS))
@@ -135,20 +169,7 @@ def _split_blocks(shards: int, common: np.ndarray):
                 pairs, pair = distinct_pairs(number, len(words))
                 pair_counts = np.bincount(pair, teaches, len(pairs)).astype(np.uint32)
                 context, follower = words[pairs // len(words)], words[pairs % len(words)]
-                word_shard, pair_shard = shard_of(words, shards), pair_shards(context, follower, common, shards)
-                order = np.argsort(pair_shard.astype(np.uint16 if shards < 1 << 16 else np.int64), kind="stable")
-                cuts = np.searchsorted(pair_shard[order], np.arange(shards + 1))
-                word_cuts = np.searchsorted(word_shard, np.arange(shards + 1))
-                table = []
-                for shard in range(shards):
-                    own, these = slice(word_cuts[shard], word_cuts[shard + 1]), order[cuts[shard]:cuts[shard + 1]]
-                    if own.start == own.stop and not len(these):
-                        continue
-                    contexts, fanout = np.unique(context[these], return_counts=True)
-                    table.append({"_block": block, "_shard": shard, "words": _packed(words[own], 8),
-                                  "word_counts": _packed(word_counts[own], 4), "contexts": _packed(contexts, 8),
-                                  "fanout": _packed(fanout, 4), "followers": _packed(_short(follower[these]), 5),
-                                  "pair_counts": _packed(pair_counts[these], 4)})
+                table = _lists(block, words, word_counts, context, _short(follower), pair_counts, shards, common)
                 kept = batch.slice(rows.start, rows.stop - rows.start).select(range(2, batch.num_columns))
                 table.append({"_block": block, "keys": kept.serialize().to_pybytes(), "tokens": _packed(number, 4),
                               "texts": counts.astype(np.uint32).tobytes(),
@@ -158,30 +179,95 @@ def _split_blocks(shards: int, common: np.ndarray):
     return run
 
 
+@dataclass
+class _Sum:
+    """The lists of several blocks for one shard, added up; ``word_at`` and ``pair_at`` lead from each list to the sum."""
+
+    words: np.ndarray
+    word_counts: np.ndarray
+    context: np.ndarray
+    follower: np.ndarray
+    pair_counts: np.ndarray
+    word_at: list[np.ndarray]
+    pair_at: list[np.ndarray]
+    asked: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, rows: list[dict]) -> _Sum:
+        def column(name: str, width: int) -> list[np.ndarray]:
+            return [_unpacked(r[name], width) for r in rows]
+
+        words, contexts, followers = column("words", 8), column("contexts", 8), column("followers", 5)
+        fanout = [f.astype(np.int64) for f in column("fanout", 4)]
+        known, word_at = np.unique(np.concatenate(words), return_inverse=True)
+        totals = np.bincount(word_at, np.concatenate(column("word_counts", 6)), len(known)).astype(np.int64)
+        distinct = np.unique(np.concatenate(contexts))
+        number = np.concatenate([np.repeat(np.searchsorted(distinct, c), f) for c, f in zip(contexts, fanout, strict=True)])
+        pairs, pair_at = np.unique(number.astype(np.uint64) << np.uint64(40) | np.concatenate(followers), return_inverse=True)
+        counts = np.bincount(pair_at, np.concatenate(column("pair_counts", 6)), len(pairs)).astype(np.int64)
+        return cls(known, totals, distinct[(pairs >> np.uint64(40)).astype(np.int64)], pairs & np.uint64((1 << 40) - 1), counts,
+                   np.split(word_at, np.cumsum([len(w) for w in words])[:-1]), np.split(pair_at, np.cumsum([len(f) for f in followers])[:-1]),
+                   list(zip(contexts, fanout, followers, strict=True)))
+
+
+def _answers(rows: list[dict], word_counts: list[np.ndarray], codes: list[np.ndarray], n_tokens: int = 0, n_words: int = 0) -> pa.Table:
+    out = [{"_block": r["_block"], "_shard": r["_shard"], "word_counts": _packed(w, 8), "pair_codes": _packed(c, 2), "n_tokens": 0, "n_words": 0}
+           for r, w, c in zip(rows, word_counts, codes, strict=True)]
+    out[0] |= {"n_tokens": n_tokens, "n_words": n_words}
+    return pa.Table.from_pylist(out, schema=_ANSWER_SCHEMA)
+
+
 def _answer(table: pa.Table) -> pa.Table:
     """Add up the counts of one shard over all blocks, build its trie, and look up every block's words and pairs."""
     rows = table.to_pylist()
+    total = _Sum.of(rows)
+    seen = total.pair_counts > 0
+    trie = Trie(total.context[seen], total.follower[seen], total.pair_counts[seen])
+    return _answers(rows, [total.word_counts[at] for at in total.word_at], [trie.lookup(*asked) for asked in total.asked],
+                    int(total.word_counts.sum()), int((total.word_counts > 0).sum()))
 
-    def column(name: str, width: int) -> list[np.ndarray]:
-        return [_unpacked(r[name], width) for r in rows]
-
-    words, contexts, fanout, followers = column("words", 8), column("contexts", 8), column("fanout", 4), column("followers", 5)
-    fanout = [f.astype(np.int64) for f in fanout]
-    known, at = np.unique(np.concatenate(words), return_inverse=True)
-    totals = np.bincount(at, np.concatenate(column("word_counts", 4)), len(known)).astype(np.int64)
-
-    distinct = np.unique(np.concatenate(contexts))
-    number = np.concatenate([np.repeat(np.searchsorted(distinct, c), f) for c, f in zip(contexts, fanout, strict=True)])
-    pairs, at = np.unique(number.astype(np.uint64) << np.uint64(40) | np.concatenate(followers), return_inverse=True)
-    counts = np.bincount(at, np.concatenate(column("pair_counts", 4)), len(pairs))
-    pairs, counts = pairs[counts > 0], counts[counts > 0]
-    trie = Trie(distinct[(pairs >> np.uint64(40)).astype(np.int64)], pairs & np.uint64((1 << 40) - 1), counts)
-
-    out = [{"_block": r["_block"], "_shard": r["_shard"], "word_counts": _packed(totals[np.searchsorted(known, w)], 8),
-            "pair_codes": _packed(trie.lookup(c, f, n), 2), "n_tokens": 0, "n_words": 0}
-           for r, w, c, f, n in zip(rows, words, contexts, fanout, followers, strict=True)]
-    out[0] |= {"n_tokens": int(totals.sum()), "n_words": int((totals > 0).sum())}
-    return pa.Table.from_pylist(out, schema=_ANSWER_SCHEMA)
+
+def _combine(shards: int, common: np.ndarray):
+    """Add up the lists of a group of blocks and split the sum into finer shards, as if the group were one block."""
+    schema = to_arrow_schema(T._parse_datatype_string(_LISTS))
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        total = _Sum.of(rows)
+        return pa.Table.from_pylist(_lists(rows[0]["_group"], total.words, total.word_counts, total.context, total.follower,
+                                           total.pair_counts, shards, common), schema=schema)
+
+    return run
+
+
+def _hand_back(shards: int, common: np.ndarray):
+    """Turn the answers to a group of blocks into answers to each of them."""
+    def run(lists: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, answers = lists.to_pylist(), sorted(answers.to_pylist(), key=lambda r: r["_shard"])
+        total = _Sum.of(rows)
+        counts = np.concatenate([_unpacked(r["word_counts"], 8) for r in answers])
+        codes = np.empty(len(total.context), dtype=np.uint64)
+        codes[_pair_order(total.context, total.follower, common, shards)[0]] = np.concatenate([_unpacked(r["pair_codes"], 2) for r in answers])
+        return _answers(rows, [counts[at] for at in total.word_at], [codes[at] for at in total.pair_at])
+
+    return run
+
+
+def _ask(spark: SparkSession, lists: DataFrame, blocks: int, fanout: int, levels: int, common: np.ndarray) -> tuple[DataFrame, int, int]:
+    """The answers to all lists, and the number of tokens and of different words in training."""
+    shards, asked = fanout, []
+    for _ in range(levels - 1):
+        shards, blocks = shards * fanout, blocks // fanout + 1
+        group = F.concat_ws("/", "_shard", F.pmod(F.xxhash64("_block"), F.lit(blocks)))
+        grouped = lists.withColumn("_group", group)
+        asked.append((grouped, shards))
+        lists = stored(spark, grouped.groupBy("_group").applyInArrow(_combine(shards, common), _LISTS), "model-lists")
+    answers = stored(spark, lists.groupBy("_shard").applyInArrow(_answer, _ANSWERS), "model-answers")
+    totals = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    for grouped, shards in reversed(asked):
+        back = grouped.groupBy("_group").cogroup(answers.groupBy("_block")).applyInArrow(_hand_back(shards, common), _ANSWERS)
+        answers = stored(spark, back, "model-answers")
+    return answers, totals[0] or 0, totals[1] or 0
 
 
 def _score_block(keys: pa.Schema, schema: pa.Schema, n_tokens: int, n_words: int):
@@ -242,12 +328,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, teaches: str, keep: list[s
     kept = T.StructType([docs.schema[c] for c in names])
     common, size = _common_words(docs, key, text)
     shards = size // SHARD_BYTES + 1
+    levels = next(n for n in itertools.count(1) if FANOUT ** n >= shards)
+    fanout = next(n for n in itertools.count(1) if n ** levels >= shards)
     source = docs.select(F.col(text).alias("_text"), F.coalesce(F.col(teaches), F.lit(False)).cast("int").alias("_teaches"), *names)
-    blocks = stored(spark, source.mapInArrow(_split_blocks(shards, common), _BLOCKS), "text-blocks")
+    blocks = stored(spark, source.mapInArrow(_split_blocks(fanout, common), _BLOCKS), "text-blocks")
     lists = blocks.where("_shard is not null").drop("keys", "tokens", "texts", "common")
-    answers = stored(spark, lists.groupBy("_shard").applyInArrow(_answer, _ANSWERS), "model-answers")
-    totals = answers.agg(F.sum("n_tokens"), F.sum("n_words")).first()
+    answers, n_tokens, n_words = _ask(spark, lists, size // BLOCK_BYTES + 1, fanout, levels, common)
     schema = T.StructType(kept.fields + added.fields)
-    score = _score_block(to_arrow_schema(kept), to_arrow_schema(schema), totals[0] or 0, totals[1] or 0)
+    score = _score_block(to_arrow_schema(kept), to_arrow_schema(schema), n_tokens, n_words)
     texts = blocks.where("_shard is null").select("_block", "keys", "tokens", "texts", "common")
     return texts.groupBy("_block").cogroup(answers.groupBy("_block")).applyInArrow(score, schema)

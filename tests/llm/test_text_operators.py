@@ -147,6 +147,23 @@ def test_likelihoods_match_plain_counting(spark, odd):
     assert language_model.score_texts(spark, docs.limit(0), "teaches", ["doc_id"]).count() == 0
 
 
+def test_likelihoods_do_not_depend_on_how_lists_travel(spark, monkeypatch):
+    rng = random.Random(11)
+    texts = [made_up(rng, [f"w{k} " for k in range(40)], [0, 5, 60]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, i % 4 != 0) for i, t in enumerate(texts)], "doc_id bigint, text string, teaches boolean").repartition(9)
+    size = sum(len(t or "") for t in texts)
+
+    def scores():
+        return sorted(tuple(r) for r in language_model.score_texts(spark, docs, "teaches", ["doc_id"]).collect())
+
+    direct = scores()
+    monkeypatch.setattr(language_model, "SHARD_BYTES", size // 20)
+    for fanout in (256, 5, 3):  # one, two and three levels
+        monkeypatch.setattr(language_model, "FANOUT", fanout)
+        for a, b in zip(direct, scores(), strict=True):
+            assert a == pytest.approx(b)
+
+
 def test_elias_fano_round_trip_and_successors():
     rng = np.random.default_rng(0)
     for size, top in ((0, 9), (1, 9), (5, 2), (70_000, 10**6), (70_000, 2**63)):
