@@ -204,7 +204,7 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     found = docs.withColumns({"_spans": F.lit(""), "_items": F.array().cast("array<string>")})
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        shared = spark.sparkContext.broadcast(TestPhrases.build([tuple(r) for r in part.collect()]))  # about BLOCK_BYTES
+        shared = spark.sparkContext.broadcast(TestPhrases.build([tuple(r) for r in part.collect()]))  # about 20 bytes for each of the block
         found = _search(found, shared, keep, text, block == blocks - 1)
     return found
 

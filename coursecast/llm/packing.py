@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from coursecast.llm.words import WordReader, mix, text_slices
 
-GROUP_ROWS = 4096  # documents packed together
+GROUP_ROWS, GROUP_BYTES = 4096, 64 << 20  # documents packed together, and their text
 _READER = WordReader(lower=True)
 
 
@@ -80,7 +80,8 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, key: str = "doc_id", t
     and empty texts are a piece of one end mark.  Documents are dealt into groups
     by hash and packed largest first, so the result depends on them alone.
     """
-    groups = docs.count() // GROUP_ROWS + 1
+    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    groups = max(rows // GROUP_ROWS, size // GROUP_BYTES) + 1
     name = docs.schema[key]
     schema = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("position", T.IntegerType()),
                            T.StructField(key, name.dataType), T.StructField("piece", T.IntegerType()),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from coursecast.llm import contamination, fill_in_middle, filter_audit, language, language_model, near_duplicates, packing
 from coursecast.llm import personal_data, quality_model, repetition, sharding, token_files, toxicity
 from coursecast.llm.storage import stored
-from coursecast.session import new_work_dir
+from coursecast.session import new_work_dir, output_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +63,13 @@ def document_repetition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """All documents spread over shards of nearly equal size, through virtual slots."""
+    """All documents spread over shards of nearly equal size, through virtual slots.
+
+    Each run starts from the slot map that the one before it left and moves only what new sizes ask for.
+    """
     records = stored(spark, sharding.measured_records(_documents(spark, data_dir)), "records")
     loads = sharding.slot_loads(records)
-    maps = new_work_dir(spark, "slot-map")
-    sharding.store_map(spark, sharding.new_map({slot: size for slot, (size, _) in loads.items()}, shards), 0, maps)
-    _, placed = sharding.load_map(spark, maps)
+    placed = sharding.kept_map(spark, {slot: size for slot, (size, _) in loads.items()}, shards, output_dir(spark, "slot-map", data_dir))
     return sharding.assign_shards(spark, records, placed, loads).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -105,7 +105,7 @@ def repeated_lines(data: np.ndarray, bounds: np.ndarray, words) -> np.ndarray:
     return np.bincount(owner[worded][again], minlength=len(bounds) - 1)
 
 
-def measure(texts: pa.Array, window: int = 5, max_covered: float = 0.2, max_repeat: int = 200,
+def measure(texts: pa.Array, window: int = 5, max_covered: float = 0.1, max_repeat: float = 0.05,
             min_words: int = 10) -> dict[str, np.ndarray]:
     """Counts and verdicts of a column of texts; see ``judge_repetition``."""
     parts = []
@@ -123,21 +123,21 @@ def measure(texts: pa.Array, window: int = 5, max_covered: float = 0.2, max_repe
         parts.append({
             "n_words": count, "word_chars": sums_by_text(in_words, bounds), "n_symbols": sums_by_text(_IS_SYMBOL[data], bounds),
             "n_dup_lines": repeated_lines(data, bounds, words), "n_repeat_words": repeated, "base_failed": failed,
-            "kept": ~failed & (repeated <= max_covered * count) & (longest <= max_repeat),
+            "kept": ~failed & (repeated <= max_covered * count) & (longest <= max_repeat * count),
             "longest_repeat": longest})
     return joined(parts) or {k: [] for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                               "base_failed", "kept", "longest_repeat")}
 
 
 def judge_repetition(docs: DataFrame, keep: list[str] | None = None, text: str = "text", window: int = 5,
-                     max_covered: float = 0.2, max_repeat: int = 200) -> DataFrame:
+                     max_covered: float = 0.1, max_repeat: float = 0.05) -> DataFrame:
     """Add word, symbol and repetition counts and whether the text is worth keeping.
 
     ``n_repeat_words`` counts the words inside passages of ``window`` words or
     more that the text holds twice.  A text fails with under ten words or more
     than a fifth of them repeated; it is kept if it did not fail, repeats at
-    most ``max_covered`` of its words and no single passage of over
-    ``max_repeat`` words.  NULL and empty texts have no words and fail.
+    most ``max_covered`` of its words, and no single passage of more than
+    ``max_repeat`` of them.  NULL and empty texts have no words and fail.
     Columns of these names already there are replaced.
     """
     fields = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "

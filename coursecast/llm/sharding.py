@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +87,22 @@ def load_map(spark: SparkSession, path: str, version: int | None = None) -> tupl
     return version, {r["virtual_slot"]: r["shard"] for r in table.where(F.col("version") == version).collect()}
 
 
+def kept_map(spark: SparkSession, sizes: dict[int, int], shards: int, path: str) -> dict[int, int]:
+    """The map to use now: the latest version at ``path``, edited for new sizes or another number of shards.
+
+    The first call makes version 0.  An edit that moves a slot becomes the next
+    version; without one the version in force stays.
+    """
+    try:
+        version, current = load_map(spark, path)
+    except AnalysisException:  # nothing is stored yet
+        version, current = -1, None
+    placed = new_map(sizes, shards) if current is None else rebalanced(current, sizes, shards)
+    if placed != current:
+        store_map(spark, placed, version + 1, path)
+    return placed
+
+
 def assign_shards(spark: SparkSession, records: DataFrame, placed: dict[int, int], loads: dict[int, tuple[int, int]],
                   key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``slot``, the record's place in its shard, gapless from 0.

@@ -5,6 +5,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -191,6 +192,19 @@ def test_repetition_matches_windows_and_lines():
         assert found["base_failed"][i] == (len(own) < 10 or 100 * len(hit) > 20 * len(own))
 
 
+def test_both_repetition_limits_reject_texts_that_are_not_yet_failures():
+    def fresh(n, name):
+        return [f"{name}{k}" for k in range(n)]
+
+    twice = fresh(7, "again")
+    texts = [fresh(100, "w"), [*twice, *fresh(86, "w"), *twice],  # 14 % repeated
+             [*twice, *fresh(90, "w"), *twice, *fresh(46, "v")], [*twice, *fresh(200, "w"), *twice], [*fresh(6, "x"), *fresh(88, "w"), *fresh(6, "x")]]
+    found = repetition.measure(pa.array([" ".join(t) for t in texts]))
+    assert not found["base_failed"].any()
+    assert found["kept"].tolist() == [True, False, True, True, False]
+    assert repetition.measure(pa.array([" ".join(texts[4])]), max_covered=0.2)["kept"].tolist() == [False]  # one passage of 6 %
+
+
 def test_shards_are_even_gapless_and_rebalanced_with_few_moves(spark, odd, tmp_path):
     docs = spark.createDataFrame([(i, "x" * (i * 37 % 900)) for i in range(3000)], "doc_id bigint, text string")
     for rows, shards in ((docs, 8), (odd, 3), (docs.limit(0), 2)):
@@ -213,13 +227,60 @@ def test_shards_are_even_gapless_and_rebalanced_with_few_moves(spark, odd, tmp_p
             assert sharding.load_map(spark, str(tmp_path / "map"), 0) == (0, placed)
 
 
-def test_shards_follow_the_stored_map(spark, odd, tmp_path, monkeypatch):
-    odd.write.parquet(str(tmp_path / "documents.parquet"))
-    monkeypatch.setattr(queries, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
-    found = queries.document_shards(spark, str(tmp_path), 3).toPandas()
-    version, placed = sharding.load_map(spark, str(tmp_path / "slot-map"))
-    assert version == 0 and len(placed) == sharding.SLOTS and len(found) == odd.count()
-    assert found["shard"].tolist() == [placed[s] for s in found["virtual_slot"]]
+def test_a_second_run_edits_the_stored_map(spark, tmp_path):
+    def run(rows, shards=3):
+        path = str(tmp_path / "documents.parquet")
+        spark.createDataFrame(rows, "doc_id bigint, text string").write.mode("overwrite").parquet(path)
+        found = queries.document_shards(spark, str(tmp_path), shards).toPandas()
+        version, placed = sharding.load_map(spark, queries.output_dir(spark, "slot-map", str(tmp_path)))
+        assert len(found) == len(rows) and found["shard"].tolist() == [placed[s] for s in found["virtual_slot"]]
+        return version, placed
+
+    rows = [(i, "x" * (i * 37 % 900)) for i in range(2000)]
+    first = run(rows)
+    assert first[0] == 0 and run(rows) == first
+    version, grown = run([*rows, *((5000 + i, "y" * 5000) for i in range(40))])
+    assert version == 1 and 0 < sum(grown[s] != first[1][s] for s in grown) < 500
+    version, wider = run(rows, 4)
+    assert version == 2 and set(wider.values()) == {0, 1, 2, 3}
+
+
+def test_new_maps_fill_the_emptiest_shard_first():
+    rng = random.Random(3)
+    sizes = {s: rng.randrange(1000) for s in range(50)}
+    loads, want = [0] * 4, {}
+    for slot in sorted(range(64), key=lambda s: (-sizes.get(s, 0), s)):
+        want[slot] = loads.index(min(loads))
+        loads[want[slot]] += sizes.get(slot, 0)
+    assert sharding.new_map(sizes, 4, slots=64) == want
+
+
+def _in_fold(key, folds, held_out):
+    return zlib.crc32(str(key).encode()) % folds == held_out
+
+
+@pytest.mark.parametrize(("query", "folds", "held_out"), [
+    (queries.document_languages, 5, 0), (queries.document_likelihoods, 10, 0), (queries.document_toxicity, 5, 0), (queries.document_quality, 4, 2)])
+def test_held_out_rows_teach_nothing(spark, tmp_path, query, folds, held_out):
+    rng = random.Random(7)
+    stems = {"aa": ["ka", "lo", "mi"], "bb": ["sch", "ung", "ber"]}
+    rows = [(k, " ".join("".join(rng.choices(stems["ab"[k % 2] * 2], k=3)) for _ in range(25)), "ab"[k % 2] * 2) for k in range(400)]
+
+    def results(name, change):
+        docs = [change(*row) if _in_fold(row[0], folds, held_out) else row for row in rows]
+        spark.createDataFrame([(*d, "s", 1) for d in docs], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
+            str(tmp_path / name / "documents.parquet"))
+        spark.createDataFrame([(k, int(lang == "aa"), int(lang == "bb")) for k, _, lang in docs], "doc_id bigint, quality int, toxic int").write.parquet(
+            str(tmp_path / name / "labels.parquet"))
+        return {r["doc_id"]: r for r in query(spark, str(tmp_path / name)).collect()}
+
+    plain = results("plain", lambda *row: row)
+    assert {k: r["held_out"] for k, r in plain.items()} == {k: _in_fold(k, folds, held_out) for k, _, _ in rows}
+    if query is queries.document_likelihoods:  # the texts themselves teach
+        changed = results("changed", lambda k, text, lang: (k, "other words " * 9, lang))
+        assert all(changed[k] == r for k, r in plain.items() if not r["held_out"])
+    else:
+        assert results("changed", lambda k, text, lang: (k, text, "aa" if lang == "bb" else "bb")) == plain
 
 
 def test_toxicity_on_held_out_texts(spark, odd):
@@ -357,6 +418,19 @@ def test_packing_keeps_near_copies_apart(spark, tmp_path):
     assert found["sequence_id"].nunique() == 7
 
 
+def test_best_fit_matches_a_plain_search():
+    rng = random.Random(13)
+    pieces = [packing.Piece(k, 0, rng.randint(1, 60), rng.choice([0, 1, 2, 4, 5])) for k in range(400)]
+    bins = []
+    for piece in pieces:
+        fits = [b for b in bins if sum(p.size for p in b) + piece.size <= 100 and not any(p.conflicts & piece.conflicts for p in b)]
+        if fits:
+            min(fits, key=lambda b: (100 - sum(p.size for p in b), bins.index(b))).append(piece)
+        else:
+            bins.append([piece])
+    assert packing.best_fit(pieces, 100) == bins
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     pieces = [packing.Piece(k, 0, size, bits) for k, (size, bits) in enumerate([(7, 1), (6, 2), (3, 1), (3, 4), (2, 1)])]
     assert [[p.row for p in held] for held in packing.best_fit(pieces, 10)] == [[0, 3], [1, 2], [4]]
