@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.regression import (GBTRegressor, LinearRegression, RandomForestRegressor)
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +37,6 @@ TREE_MODELS = {"RandomForest", "GradientBoosting"}
 ENROLLMENT_MAX_R2 = 0.999
 
 
-def _label_scale(train: DataFrame, label: str) -> tuple[float, int]:
-    row = train.agg(F.stddev_pop(F.col(label).cast("double")).alias("sd"),
-                    F.count(F.lit(1)).alias("n")).first()
-    return float(row["sd"] or 0.0), int(row["n"])
-
-
 def make_estimator(name: str, train: DataFrame, label: str, features: str = "features",
                    prediction: str = "prediction", seed: int = 42, max_bins: int = 64):
     """An unfitted MLlib estimator for candidate ``name`` on ``label``.
@@ -169,15 +163,6 @@ def fit_linear_models(enc_train: DataFrame, labels: list[str], numeric: list[str
     return fits
 
 
-def fit_lasso(enc_train: DataFrame, labels: list[str], alpha: float, numeric: list[str],
-              categorical: list[str], levels: list[int]) -> dict[str, LinearFit]:
-    """Exact lasso fits for every label in one pass over the encoded training rows."""
-    if alpha != 0.1:
-        raise ValueError("the catalog's lasso uses alpha 0.1")
-    fits = fit_linear_models(enc_train, labels, numeric, categorical, levels, names=("Lasso",))
-    return {label: fits[("Lasso", label)] for label in labels}
-
-
 def gram_statistics(df: DataFrame, features: str, labels: list[str]) -> "np.ndarray":
     """Sum of z z^T over rows, z = [1, x, labels...]: one pass, combined by Spark.
 

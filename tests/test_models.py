@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 
 from coursecast.operators.features import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_encoder,
                                            holdout_split, slot_names)
-from coursecast.operators.models import fit_lasso, fit_linear_models, lasso_from_gram, regression_metrics, select_winners
+from coursecast.operators.models import fit_linear_models, lasso_from_gram, regression_metrics, select_winners
 
 
 def _training(spark, n=120, seed=3):
@@ -86,9 +86,9 @@ def test_lasso_satisfies_optimality(spark, target):
     enc, x, pdf = _design(spark, df)
     indexer = next(s for s in enc.stages if s.__class__.__name__ == "StringIndexerModel")
     encoded = enc.transform(df)
-    fits = fit_lasso(encoded, [target], 0.1, NUMERIC_FEATURES, CATEGORICAL_FEATURES,
-                     [len(lv) for lv in indexer.labelsArray])
-    fit = fits[target]
+    fits = fit_linear_models(encoded, [target], NUMERIC_FEATURES, CATEGORICAL_FEATURES,
+                             [len(lv) for lv in indexer.labelsArray], names=("Lasso",))
+    fit = fits[("Lasso", target)]
     y = pdf[target].to_numpy(dtype=float)
     w, b, n = np.array(fit.coefficients), fit.intercept, len(y)
     grad = x.T @ (y - b - x @ w) / n
