@@ -1,29 +1,31 @@
 """Toxicity from two language models: one of toxic texts, one of ordinary texts.
 
-Both are interpolated Kneser-Ney bigram models.  They back off to the same
-continuation counts, taken over both classes, so an expression too rare to judge
-speaks for neither.  Counts are of texts: one that repeats an expression is no
-further evidence of how its class writes.  A text's score is the calibrated difference of its two log
-likelihoods per word.  Ratios under ``LEAST_RATIO`` count as zero (a censored
-likelihood ratio): they tell which language or topic the toxic texts are in, not
-what makes them toxic.
+Both are interpolated Kneser-Ney bigram models built on the same counts, those of
+both classes together.  A class has counts of its own only where it uses an
+expression more or less often than sampling error explains; everywhere else,
+rare expressions included, both models say the same and cancel out.  Counts are
+of texts: one that repeats an expression is no further evidence of how its class
+writes.  A text's score is the calibrated difference of its two log likelihoods
+per word.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursecast.llm.sampling import bounded_sample
 from coursecast.llm.words import Words, WordReader, mix, text_slices, with_text_results
 
-DISCOUNT = 2.0  # taken off each count: an expression in no more texts rests on the shared counts alone
-LEAST_RATIO = 1.2
+DISCOUNT = 0.75  # taken off each shared count in favour of the shorter expression
+ERRORS = 4.0  # standard errors by which a class's count must leave the shared one, and by which it is drawn back
+ADDED = 0.5  # texts added to each count, divided between the classes as expected
 _NOT_LETTERS = bytes(range(0x61)) + bytes(range(0x7B, 0x80))
 _READER = WordReader(separators=_NOT_LETTERS, lower=True)
 _START = np.uint64(1)
@@ -67,39 +69,64 @@ class Lookup:
         return values, held
 
 
+def _logit(share: Column) -> Column:
+    return F.log(share / (1 - share))
+
+
+def _excess(expected: Column) -> Column:
+    """Toxic texts of an expression beyond the expected share, less the sampling error."""
+    beyond = F.col("toxic") - F.col("texts") * expected
+    error = ERRORS * F.sqrt(F.col("texts") * expected * (1 - expected))
+    return F.signum(beyond) * F.greatest(F.abs(beyond) - error, F.lit(0.0))
+
+
+def _share(expected: Column) -> Column:
+    return (_excess(expected) + (F.col("texts") + ADDED) * expected) / (F.col("texts") + ADDED)
+
+
+def likelihood_ratios(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Log likelihood ratios (toxic over ordinary) of word pairs and of single words.
+
+    ``pairs`` has the number of ``texts`` and of ``toxic`` ones by ``context`` and
+    ``word``.  Pairs not returned have the ratio of their word, and words not
+    returned have 0.  Without texts of both classes there are no ratios.
+    """
+    total = pairs.agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"), F.count("*").alias("kinds")).first()
+    mixed = 0 < (total["toxic"] or 0) < (total["texts"] or 0)
+    prior = F.lit(total["toxic"] / total["texts"] if mixed else 0.5)
+    pairs = pairs.where(F.lit(mixed))
+    sums = [F.sum(c).alias(c) for c in ("texts", "toxic")]
+    words = pairs.groupBy("word").agg(*sums, F.count("*").alias("kinds")).select(
+        "word", (_excess(prior) != 0).alias("own"), _share(prior).alias("word_share"), (F.col("kinds") / total["kinds"]).alias("backoff"))
+    contexts = pairs.groupBy("context").agg(*sums, F.sum(F.least("texts", F.lit(DISCOUNT))).alias("left")).select(
+        "context", _share(prior).alias("context_share"), F.col("texts").alias("after"), "left")
+    expected = 1 / (1 + F.exp(-(_logit(F.col("context_share")) + _logit(F.col("word_share")) - _logit(prior))))
+    own = (pairs.join(words, "word").join(contexts, "context").withColumn("expected", expected)
+           .where(_excess(F.col("expected")) != 0).withColumn("share", _share(F.col("expected"))))
+
+    def likelihood(of: Callable[[Column], Column]) -> Column:
+        """P(word | context) in the class that ``of`` takes a share for."""
+        seen = F.greatest(F.col("texts") - DISCOUNT, F.lit(0.0)) * of(F.col("share")) / of(F.col("context_share"))
+        return (seen + F.col("left") * F.col("backoff") * of(F.col("word_share")) / of(prior)) / F.col("after")
+
+    ratio = F.log(likelihood(lambda share: share) / likelihood(lambda share: 1 - share))
+    return (own.select("context", "word", ratio.alias("ratio")),
+            words.where("own").select("word", (_logit(F.col("word_share")) - _logit(prior)).alias("ratio")))
+
+
 @dataclass
 class ToxicityModel:
-    """Log likelihood ratios (toxic over ordinary) of pairs, words and contexts, and their calibration."""
+    """Log likelihood ratios (toxic over ordinary) of word pairs and words, and their calibration."""
 
     pairs: Lookup
     words: Lookup
-    contexts: Lookup
     weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, pairs: pd.DataFrame, words: pd.DataFrame, contexts: pd.DataFrame, totals: pd.Series,
-                    discount: float = DISCOUNT) -> ToxicityModel:
-        """Build from counts by class; expressions in at most ``discount`` texts may be left out.
-
-        They have no count of their own after discounting, so shared counts alone decide.
-        """
-        kinds = words["kinds"].to_numpy() / max(1, totals["pairs"])
-        contexts, words = contexts.set_index("context"), words.set_index("word")
-        ratio_pairs, ratio_words, ratio_contexts = 0.0, 0.0, 0.0
-        for sign, name in ((1, "toxic"), (-1, "ordinary")):
-            total = max(1, totals[name])
-            count = words[name].to_numpy()
-            p_word = np.maximum(count - discount, 0) / total + max(totals[f"{name}_left"] / total, 1e-6) * kinds
-            seen = np.maximum(1, contexts[name].to_numpy())
-            left = np.where(contexts[name] > 0, contexts[f"{name}_left"] / seen, 1.0)
-            at, of = contexts.index.get_indexer(pairs["context"]), words.index.get_indexer(pairs["word"])
-            found = np.maximum(pairs[name].to_numpy() - discount, 0) / seen[at] + left[at] * p_word[of]
-            ratio_pairs = ratio_pairs + sign * np.log(found)
-            ratio_words = ratio_words + sign * np.log(p_word)
-            ratio_contexts = ratio_contexts + sign * np.log(left)
-        unsigned = [np.asarray(k, dtype=np.int64).view(np.uint64) for k in (pairs["context"], pairs["word"], words.index, contexts.index)]
-        return cls(Lookup(pair_key(*unsigned[:2]), ratio_pairs), Lookup(unsigned[2], ratio_words),
-                   Lookup(unsigned[3], ratio_contexts), np.array([0.0, 1.0]))
+    def from_ratios(cls, pairs: pd.DataFrame, words: pd.DataFrame) -> ToxicityModel:
+        context, second, single = (np.asarray(k, dtype=np.int64).view(np.uint64) for k in (pairs["context"], pairs["word"], words["word"]))
+        return cls(Lookup(pair_key(context, second), pairs["ratio"].to_numpy()), Lookup(single, words["ratio"].to_numpy()),
+                   np.array([0.0, 1.0]))
 
     def ratios(self, texts: pa.Array) -> np.ndarray:
         """Log likelihood ratio per word of each text; 0 without words."""
@@ -109,13 +136,15 @@ class ToxicityModel:
             context = _contexts(words)
             ratio, held = self.pairs(pair_key(context, words.hashes))
             rest = np.flatnonzero(~held)
-            ratio[rest] = self.words(words.hashes[rest])[0] + self.contexts(context[rest])[0]
-            ratio[ratio < LEAST_RATIO] = 0
+            ratio[rest] = self.words(words.hashes[rest])[0]
             out.append(np.bincount(words.owner, ratio, len(words.counts)) / np.maximum(1, words.counts))
         return np.concatenate(out)
 
     def calibrate(self, ratios: np.ndarray, labels: np.ndarray) -> None:
-        """Fit a logistic curve from ratio to label by Newton's method."""
+        """Fit a logistic curve from ratio to label by Newton's method; without labels no text counts as toxic."""
+        if not len(labels):
+            self.weights = np.array([-30.0, 0.0])
+            return
         rows, weights = np.stack([np.ones_like(ratios), _evidence(ratios)], 1), np.zeros(2)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
@@ -135,34 +164,25 @@ def _count_pairs(batches):
             words = _READER.read(data, bounds)
             bad = np.repeat(toxic[low:high], words.counts)
             found = pd.DataFrame({"text": words.owner, "context": _contexts(words).view(np.int64), "word": words.hashes.view(np.int64),
-                                  "ordinary": 1 - bad, "toxic": bad}).drop_duplicates(["text", "context", "word"])
+                                  "texts": 1, "toxic": bad}).drop_duplicates(["text", "context", "word"])
             found = found.drop(columns="text").groupby(["context", "word"], as_index=False).sum()
             yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text",
-                 rows_per_label: int = 12_000, discount: float = DISCOUNT) -> ToxicityModel:
+                 rows_per_label: int = 12_000) -> ToxicityModel:
     """Fit on at most ``rows_per_label`` labelled texts of each class; a quarter of them sets the calibration.
 
-    Spark counts the word pairs.  Only expressions in more than ``discount``
-    texts reach the driver, so at most the sample's words over ``discount``.
+    Spark counts the word pairs and compares the classes.  Only expressions that
+    one class prefers reach the driver.
     """
     known = labels.select(F.col(key), F.col(label).cast("int").alias("_label")).where(F.col("_label").isin(0, 1))
     chosen = bounded_sample(known, "_label", F.col(key), rows_per_label).select(key, "_label")
     sample = docs.join(F.broadcast(chosen), key)  # bounded by rows_per_label
     held_back = F.pmod(F.xxhash64(key, F.lit(7)), F.lit(4)) == 0
-    schema = "context bigint, word bigint, ordinary bigint, toxic bigint"
-    pairs = (sample.where(~held_back).select(text, "_label").mapInArrow(_count_pairs, schema)
-             .groupBy("context", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))).persist()
-    classes = ("ordinary", "toxic")
-    often = (F.col("ordinary") > discount) | (F.col("toxic") > discount)
-    sums = [F.sum(c).alias(c) for c in classes]
-    words = pairs.groupBy("word").agg(*sums, F.count("*").alias("kinds"))
-    lefts = [F.sum(F.least(F.col(c), F.lit(discount))).alias(f"{c}_left") for c in classes]
-    totals = words.agg(*sums, *lefts, F.sum("kinds").alias("pairs")).toPandas().fillna(0).iloc[0]
-    contexts = pairs.groupBy("context").agg(*sums, *lefts, F.max(often).alias("often")).where("often").drop("often")
-    model = ToxicityModel.from_counts(pairs.where(often).toPandas(), words.where(often).toPandas(), contexts.toPandas(),
-                                      totals, discount)
+    pairs = (sample.where(~held_back).select(text, "_label").mapInArrow(_count_pairs, "context bigint, word bigint, texts bigint, toxic bigint")
+             .groupBy("context", "word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))).persist()
+    model = ToxicityModel.from_ratios(*(ratios.toPandas() for ratios in likelihood_ratios(pairs)))
     pairs.unpersist()
     ratios = with_text_results(sample.where(held_back).select(text, "_label"), lambda texts: {"ratio": model.ratios(texts)},
                                "ratio double", ["_label"], text).toPandas()
@@ -174,7 +194,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, model: ToxicityModel, k
                    text: str = "text") -> DataFrame:
     """Add ``score``, the probability of a toxic text, and ``predicted``, 1 from a score of 0.5 on.
 
-    NULL, empty and wordless texts have no evidence and get the lowest score.
+    NULL, empty and wordless texts speak for neither class and get the score of no evidence.
     Columns of these names already there are replaced.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded by the sample size

@@ -294,6 +294,46 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert toxicity.score_toxicity(spark, odd, model).toPandas()["score"].between(0, 1).all()
 
 
+def test_likelihood_ratios_match_two_language_models(spark):
+    rng = random.Random(3)
+    counts = {(c, w): (n := rng.randrange(1, 400), rng.randrange(n + 1) if (c + w) % 5 == 0 else n // 4) for c in range(8) for w in range(9) if (c * w) % 7 != 3}
+    table = spark.createDataFrame([(*k, *v) for k, v in counts.items()], "context long, word long, texts long, toxic long")
+    pairs, single = ({tuple(r[:-1]): r["ratio"] for r in found.collect()} for found in toxicity.likelihood_ratios(table))
+
+    def total(place, value):
+        found = [v for k, v in counts.items() if place is None or k[place] == value]
+        return sum(n for n, _ in found), sum(t for _, t in found)
+
+    def share(texts, toxic, expected):
+        beyond = toxic - texts * expected
+        error = toxicity.ERRORS * math.sqrt(texts * expected * (1 - expected))
+        own = math.copysign(max(abs(beyond) - error, 0), beyond)
+        return own != 0, (texts * expected + own + toxicity.ADDED * expected) / (texts + toxicity.ADDED)
+
+    def odds(p):
+        return p / (1 - p)
+
+    prior = total(None, None)[1] / total(None, None)[0]
+    assert 0 < len(pairs) < len(counts) and min(pairs.values()) < 0 < max(pairs.values())
+    for (c, w), (texts, toxic) in counts.items():
+        (known, of_word), (_, of_context) = share(*total(1, w), prior), share(*total(0, c), prior)
+        assert single.get((w,), 0) == pytest.approx(math.log(odds(of_word) / odds(prior)) if known else 0, abs=1e-9)
+        joint = odds(of_context) * odds(of_word) / odds(prior)
+        known, of_pair = share(texts, toxic, joint / (1 + joint))
+        assert ((c, w) in pairs) == known
+        if known:
+            after, left = total(0, c)[0], sum(min(n, toxicity.DISCOUNT) for k, (n, _) in counts.items() if k[0] == c)
+            backoff = sum(k[1] == w for k in counts) / len(counts)
+            bad, good = ((max(texts - toxicity.DISCOUNT, 0) * p / h + left * backoff * u / q) / after
+                         for p, h, u, q in ((of_pair, of_context, of_word, prior), (1 - of_pair, 1 - of_context, 1 - of_word, 1 - prior)))
+            assert pairs[c, w] == pytest.approx(math.log(bad / good))
+
+
+def test_toxicity_without_labels_finds_none(spark, odd):
+    model = toxicity.fit_toxicity(odd.select("doc_id", "text"), spark.createDataFrame([], "doc_id bigint, toxic int"))
+    assert [r["predicted"] for r in toxicity.score_toxicity(spark, odd, model).collect()] == [0] * odd.count()
+
+
 def test_expressions_of_a_few_toxic_texts_are_evidence(spark):
     rng = random.Random(11)
     names = [a + b for a in "abcdefgh" for b in "ijklmnop"]
