@@ -8,17 +8,22 @@ once, and their occurrences are located through sampled suffix positions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursecast.llm.storage import stored
 from coursecast.llm.words import WordReader, text_slices, with_text_results
 
 WINDOW = 13
-BLOCK_BYTES = 8 << 20  # benchmark text searched at a time
+BLOCK_BYTES = 8 << 20  # benchmark text in one block
+BLOCKS_HELD = 8  # blocks that a task holds in memory
+SEARCHED = 1 << 16  # phrases searched at a time
 _READER = WordReader(separators=bytes(range(0x30)) + bytes(range(0x3A, 0x61)) + bytes(range(0x7B, 0x80)), lower=True)
 
 
@@ -94,34 +99,45 @@ class FMIndex:
         return self.places[self.before[rows]] + steps
 
 
+def _read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, end to end, and the number of words in each text."""
+    read = [(words.hashes, words.counts) for words in (_READER.read(data, bounds) for _, _, data, bounds in text_slices(texts))]
+    return (np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in read)]),
+            np.concatenate([np.zeros(0, np.int64), *(counts for _, counts in read)]))
+
+
 @dataclass
 class TestPhrases:
-    """Windows of benchmark items as rows of word numbers, and the items of each."""
+    """Distinct windows of benchmark items, as places in one row of word numbers, and the items of each."""
 
     vocabulary: np.ndarray
     maybe: np.ndarray
-    phrases: np.ndarray
+    symbols: np.ndarray
+    places: np.ndarray
     lengths: np.ndarray
-    items: list[list[str]]
+    names: list[str]
+    items: np.ndarray
+    first_item: np.ndarray
 
     @classmethod
     def build(cls, items: list[tuple[str, str]], window: int = WINDOW) -> TestPhrases:
-        found: dict[tuple[int, ...], set[str]] = {}
-        texts = pa.array([text for _, text in items], pa.string())
-        for start, _, data, bounds in text_slices(texts):
-            words = _READER.read(data, bounds)
-            for k, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-                own = words.hashes[low:high].tolist()
-                for at in range(max(1, len(own) - window + 1) if own else 0):
-                    found.setdefault(tuple(own[at:at + window]), set()).add(items[start + k][0])
-        vocabulary = np.unique(np.array([w for phrase in found for w in phrase], dtype=np.uint64))
-        lengths = np.array([len(p) for p in found], dtype=np.int64)
-        phrases = np.zeros((len(found), window), dtype=np.int64)
-        for row, phrase in enumerate(found):
-            phrases[row, :len(phrase)] = np.searchsorted(vocabulary, np.array(phrase, dtype=np.uint64)) + 1
+        hashes, sizes = _read(pa.array([text for _, text in items], pa.string()))
+        vocabulary = np.unique(hashes)
+        symbols = np.append(np.searchsorted(vocabulary, hashes) + 1, np.zeros(window)).astype(np.int32)
+        windows = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        owner = np.repeat(np.arange(len(sizes)), windows)
+        places = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(windows) + windows, windows) + np.arange(len(owner))
+        lengths = np.minimum(sizes, window)[owner]
+        phrase, first = _same_rows(_rows(symbols, places, lengths, window))
+        uses = np.unique(phrase * max(1, len(sizes)) + owner)  # each item once a phrase
         maybe = np.zeros(1 << 20, dtype=bool)
         maybe[vocabulary >> np.uint64(44)] = True
-        return cls(vocabulary, maybe, phrases, lengths, [sorted(s) for s in found.values()])
+        return cls(vocabulary, maybe, symbols, places[first].astype(np.int32), lengths[first].astype(np.int8), [name for name, _ in items],
+                   (uses % max(1, len(sizes))).astype(np.int32),
+                   np.searchsorted(uses // max(1, len(sizes)), np.arange(len(first) + 1)).astype(np.int32))
+
+    def items_of(self, phrase: int) -> list[str]:
+        return [self.names[k] for k in self.items[self.first_item[phrase]:self.first_item[phrase + 1]]]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers from 1 up; 0 for words that no phrase has."""
@@ -132,48 +148,57 @@ class TestPhrases:
             number[likely] = np.where(self.vocabulary[at] == hashes[likely], at + 1, 0)
         return number
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, int]]]]:
-        """Words in each text, and its occurrences as (first word, end word, phrase)."""
-        counts, kept, places, docs = [], [], [], []
-        shortest = int(self.lengths.min()) if len(self.lengths) else 1
-        for start, _, data, bounds in text_slices(texts):
-            words = _READER.read(data, bounds)
-            counts.append(words.counts)
-            number = self.numbers(words.hashes)
-            # No phrase crosses the end of a text or a word outside its vocabulary, nor
-            # fits a stretch shorter than the shortest phrase; the rest is indexed.
-            border = np.zeros(len(number) + 1, dtype=bool)
-            border[words.first] = True
-            known = number > 0
-            opens = np.flatnonzero(known & (border[:-1] | ~np.concatenate([[False], known[:-1]])))
-            closes = np.flatnonzero(known & (border[1:] | ~np.concatenate([known[1:], [False]]))) + 1
-            enough = closes - opens >= shortest
-            opens, sizes = opens[enough], (closes - opens)[enough]
-            room = sizes + 1
-            offset = np.cumsum(room) - room
-            inner = np.arange(int(room.sum())) - np.repeat(offset, room)
-            at = np.repeat(opens, room) + inner
-            inside = inner < np.repeat(sizes, room)
-            kept.append(np.where(inside, number[np.minimum(at, len(number) - 1)] if len(number) else 0, 0))
-            owner = np.repeat(np.searchsorted(words.first, opens, "right") - 1, room)
-            docs.append(owner + start)
-            places.append(at - words.first[owner])
-        found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-        symbols = np.concatenate(kept) if kept else np.zeros(0, np.int64)
-        if len(symbols) and len(self.phrases):
-            index = FMIndex(symbols, len(self.vocabulary) + 1)
-            low, high = index.search(self.phrases, self.lengths)
+    def occurrences(self, hashes: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Every place where a phrase occurs in texts of ``counts`` words, as (text, first word, end word, phrase)."""
+        if not len(hashes) or not len(self.places):
+            return
+        # No phrase crosses the end of a text or a word outside its vocabulary, nor
+        # fits a stretch shorter than the shortest phrase; the rest is indexed.
+        number, first = self.numbers(hashes), np.concatenate([[0], np.cumsum(counts)])
+        border = np.zeros(len(number) + 1, dtype=bool)
+        border[first] = True
+        known = number > 0
+        opens = np.flatnonzero(known & (border[:-1] | ~np.concatenate([[False], known[:-1]])))
+        closes = np.flatnonzero(known & (border[1:] | ~np.concatenate([known[1:], [False]]))) + 1
+        enough = closes - opens >= int(self.lengths.min())
+        opens, sizes = opens[enough], (closes - opens)[enough]
+        if not len(opens):
+            return
+        room = sizes + 1
+        inner = np.arange(int(room.sum())) - np.repeat(np.cumsum(room) - room, room)
+        at = np.repeat(opens, room) + inner
+        symbols = np.where(inner < np.repeat(sizes, room), number[np.minimum(at, len(number) - 1)], 0)
+        doc_of = np.repeat(np.searchsorted(first, opens, "right") - 1, room)
+        place_of = at - first[doc_of]
+        index = FMIndex(symbols, len(self.vocabulary) + 1)
+        for start in range(0, len(self.places), SEARCHED):
+            part = slice(start, start + SEARCHED)
+            lengths = self.lengths[part].astype(np.int64)
+            low, high = index.search(_rows(self.symbols, self.places[part], lengths, int(lengths.max())), lengths)
             many = np.maximum(0, high - low)
             phrase = np.repeat(np.arange(len(many)), many)
-            rows = np.repeat(low - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
-            at = index.locate(rows)
-            doc, place = np.concatenate(docs)[at], np.concatenate(places)[at]
-            for d, p, k, n in zip(doc.tolist(), place.tolist(), phrase.tolist(), self.lengths[phrase].tolist(), strict=True):
-                found[d].append((p, p + n, k))
-        return np.concatenate(counts) if counts else np.zeros(0, np.int64), found
+            found = index.locate(np.repeat(low - np.cumsum(many) + many, many) + np.arange(int(many.sum())))
+            place = place_of[found]
+            yield from zip(doc_of[found].tolist(), place.tolist(), (place + lengths[phrase]).tolist(), (phrase + start).tolist(), strict=True)
+
+
+def _rows(symbols: np.ndarray, places: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """The words from each place on, one phrase a row, padded with 0."""
+    step = np.arange(width)
+    return np.where(step < lengths[:, None], symbols[places[:, None] + step], 0)
+
 
+def _same_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row, the same for equal ones, and a row with each number."""
+    order = np.lexsort(rows.T)
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (rows[order[1:]] != rows[order[:-1]]).any(axis=1)
+    number = np.empty(len(rows), dtype=np.int64)
+    number[order] = np.cumsum(new) - 1
+    return number, order[new]
 
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The union of word spans, in order."""
     out: list[tuple[int, int]] = []
     for start, end in sorted(spans):
@@ -194,31 +219,41 @@ def find_contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFram
     spans to cut out (``start:end``, comma-joined); ``contaminated``, true if a
     twentieth of the words or more are hit.  NULL and empty texts have no words,
     and items without words match nothing.  Columns of these names already there
-    are replaced.  The benchmark is searched in blocks of bounded size, so it
-    may be larger than memory; each further block is one more pass in the same task.
+    are replaced.  The benchmark is searched in blocks of bounded size, ``BLOCKS_HELD``
+    of them in one pass over the texts; a larger one takes further passes, each
+    of which starts from what the one before it stored.
     """
     items = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     keep = docs.columns if keep is None else keep
-    found = docs.withColumns({"_spans": F.lit(""), "_items": F.array().cast("array<string>")})
-    for block in range(blocks):
+
+    def phrases(block: int) -> Broadcast:
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else items
-        shared = spark.sparkContext.broadcast(TestPhrases.build([tuple(r) for r in part.collect()]))  # about 20 bytes for each of the block
-        found = _search(found, shared, keep, text, block == blocks - 1)
+        return spark.sparkContext.broadcast(TestPhrases.build([tuple(r) for r in part.collect()]))  # about three times the block
+
+    found = docs.withColumns({"_spans": F.lit(""), "_items": F.array().cast("array<string>")})
+    for block in range(0, blocks, BLOCKS_HELD):
+        last = block + BLOCKS_HELD >= blocks
+        found = _search(found, [phrases(k) for k in range(block, min(blocks, block + BLOCKS_HELD))], keep, text, last)
+        if not last:
+            found = stored(spark, found, "benchmark-finds")
     return found
 
 
-def _search(docs: DataFrame, shared, keep: list[str], text: str, last: bool) -> DataFrame:
-    """Add the finds of one block of the benchmark to those of earlier blocks; the last pass sums them up."""
+def _search(docs: DataFrame, shared: list[Broadcast], keep: list[str], text: str, last: bool) -> DataFrame:
+    """Add the finds of some blocks of the benchmark to those of earlier ones; the last pass sums them up."""
     def run(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> dict[str, list]:
-        phrases = shared.value
-        counts, found = phrases.occurrences(texts)
+        hashes, counts = _read(texts)
+        spans = [{tuple(map(int, s.split(":"))) for s in known.split(",") if s} for known in earlier_spans.to_pylist()]
+        items = [set(known) for known in earlier_items.to_pylist()]
+        for block in shared:
+            for doc, start, end, phrase in block.value.occurrences(hashes, counts):
+                spans[doc].add((start, end))
+                items[doc].update(block.value.items_of(phrase))
         rows = []
-        for n, hits, spans, names in zip(counts.tolist(), found, earlier_spans, earlier_items, strict=True):
-            before = [tuple(map(int, s.split(":"))) for s in spans.as_py().split(",") if s]
-            union = merged(before + [(a, b) for a, b, _ in hits])
-            names = sorted({i for _, _, k in hits for i in phrases.items[k]} | set(names.as_py()))
+        for n, places, names in zip(counts.tolist(), spans, map(sorted, items), strict=True):
+            union = merged(places)
             written = ",".join(f"{a}:{b}" for a, b in union)
             hit = sum(b - a for a, b in union)
             rows.append((n, hit, len(names), hashlib.sha256(",".join(names).encode()).hexdigest(), written, hit > 0 and 20 * hit >= n)

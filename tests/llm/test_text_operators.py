@@ -418,8 +418,9 @@ def test_contamination_matches_window_search(spark, odd, monkeypatch):
             assert (row["n_words"], row["n_hit"], row["n_items"], row["items_sha256"], row["contaminated"]) == (
                 len(have), len(hit), len(names), digest, len(hit) > 0 and 20 * len(hit) >= len(have))
 
-    for size in (8 << 20, 60):  # one block, and many
+    for size, held in ((8 << 20, 8), (60, 8), (60, 2)):  # one block, many, and many passes
         monkeypatch.setattr(contamination, "BLOCK_BYTES", size)
+        monkeypatch.setattr(contamination, "BLOCKS_HELD", held)
         texts = [made_up(rng, ["a ", "B-", "é ", "c1\n"], [0, 1, 5, 30, 90]) for _ in range(80)] + ODD_TEXTS
         items = [(str(i), made_up(rng, ["a ", "b ", "é "], [0, 2, 13, 15, 20])) for i in range(6)]
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
