@@ -492,7 +492,7 @@ def catalog_repricing_uplift(spark, data_dir):
     r = winners(spark, data_dir)["CourseRevenue"]
     training = model_training_data(facts(spark, data_dir)).select(KEY, *FEATURES)
     current = scenarios.predict(r.model, training, r.features, "current_revenue")
-    grid = scenarios.scenario_price_grid(training, scenarios.price_grid(spark))
+    grid = scenarios.scenario_price_grid(training, scenarios.price_grid(spark), KEY)
     best = scenarios.best_price(scenarios.sweep_prices(grid, r.model, r.features, key=KEY), key=KEY)
     return (current.join(best, KEY)
             .select(KEY, "CoursePrice", "current_revenue", "best_price", "max_revenue",

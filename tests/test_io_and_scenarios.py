@@ -39,6 +39,15 @@ def test_price_grid_endpoints_and_rebanding(spark):
     assert {r["CourseType"] for r in swept} == {"Free"}
 
 
+def test_price_grid_of_one_small_file_is_dealt_to_many_tasks(spark):
+    columns = ["CourseType", "PriceBand"]
+    rows = spark.range(0, 400, 1, 1).select(F.col("id").alias("scenario_id"), F.lit(1.0).alias("CoursePrice"), *[F.lit("x").alias(c) for c in columns])
+    swept = scenarios.scenario_price_grid(rows, scenarios.price_grid(spark))
+    tasks = swept.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 * 30
+    assert max(r["count"] for r in tasks) < 400 * 30 / 2
+
+
 def test_best_price_prefers_lowest_on_ties(spark):
     sweep = spark.createDataFrame([(1, 0, 10.0, 5.0), (1, 1, 20.0, 7.0), (1, 2, 30.0, 7.0), (2, 0, 10.0, -1.5),
                                    (2, 1, 500.0, -2.0)],
