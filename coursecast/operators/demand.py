@@ -3,11 +3,49 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursecast.session import new_work_dir
+
 WIDE_LEARNER = 1000  # courses of one learner that a single task pairs with all the others
+POPULAR = 2000  # a course is popular if it has more than one in so many of all enrollments, so fewer courses than this are
+PAIRS_PER_TASK = 4_000_000
+
+
+def _kept(rows: DataFrame, purpose: str) -> DataFrame:
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _numbered(courses: DataFrame, *order: str) -> DataFrame:
+    """``courses`` with ``_number`` from 0 upwards in the given order: four bytes in place of a CourseID, and compared as quickly."""
+    placed = _kept(courses.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()), "course-numbers")
+    part = F.shiftright("_place", 33).cast("int")  # the place is a partition and a row in it
+    rows = dict(placed.groupBy(part).count().collect())
+    before = [sum(n for p, n in rows.items() if p < k) for k in range(max(rows, default=0) + 1)]
+    number = F.lit(before)[part] + F.col("_place").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("_number", number.cast("int")).drop("_place")
+
+
+def _first_of_each(group: np.ndarray, *order: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first ``n`` entries of each group stand, and their ranks from 1; equal ones keep their order."""
+    at = np.lexsort((*reversed(order), group))
+    starts = np.flatnonzero(np.diff(group[at], prepend=-1))
+    rank = np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at))) + 1
+    return at[rank <= n], rank[rank <= n]
+
+
+def _lists(batches: list[pa.RecordBatch], name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of a list column and all its values."""
+    columns = [b.column(name) for b in batches]
+    return (np.concatenate([c.value_lengths().fill_null(0).to_numpy(zero_copy_only=False) for c in columns]),
+            np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in columns]))
 
 
 def courses_taken_together(enrollments: DataFrame, companions: int = 10) -> DataFrame:
@@ -18,27 +56,64 @@ def courses_taken_together(enrollments: DataFrame, companions: int = 10) -> Data
     then CourseID.  Rows without a learner or course say nothing; a learner who
     enrolled twice in a course counts once.
 
-    Courses meet through their learners, never through a course's own rows, so a
-    very popular course is spread over the tasks of its learners.  A learner with
-    very many courses is cut into groups of about ``WIDE_LEARNER``, each paired
-    with all the learner's courses in a task of its own.
+    Every course that is not popular meets the whole baskets of its learners in
+    one task, which counts its companions and passes on only the best; for each
+    popular course among them it also passes on the best it has seen.  Pairs of
+    popular courses are few and are counted by Spark.  So the pairs themselves
+    travel once, as numbers.  A learner with very many courses is cut into
+    groups of ``WIDE_LEARNER``, each paired with the whole basket on its own.
     """
-    taken = enrollments.select("UserID", "CourseID").dropna().distinct()
-    sized = taken.withColumn("_groups", F.ceil(F.count("*").over(Window.partitionBy("UserID")) / WIDE_LEARNER).cast("int"))
-    left = sized.select("UserID", "CourseID", F.pmod(F.xxhash64("CourseID"), "_groups").cast("int").alias("_group"))
-    right = sized.select("UserID", F.col("CourseID").alias("OtherCourseID"), F.explode(F.sequence(F.lit(0), F.col("_groups") - 1)).alias("_group"))
-    shared = (left.join(right, ["UserID", "_group"]).where("CourseID < OtherCourseID")
-              .groupBy("CourseID", "OtherCourseID").agg(F.count("*").alias("Learners")))
-    sizes = taken.groupBy("CourseID").agg(F.count("*").alias("_size"))
-    others = sizes.select(F.col("CourseID").alias("OtherCourseID"), F.col("_size").alias("_other_size"))
-    pairs = shared.join(sizes, "CourseID").join(others, "OtherCourseID").withColumn(
-        "overlap", F.col("Learners") / (F.col("_size") + F.col("_other_size") - F.col("Learners")))
-    both = pairs.select("Learners", "overlap", F.inline(F.array(
-        F.struct("CourseID", "OtherCourseID"), F.struct(F.col("OtherCourseID").alias("CourseID"), F.col("CourseID").alias("OtherCourseID")))))
-    # Spark keeps the first rows of each course before it shuffles for this window.
-    order = Window.partitionBy("CourseID").orderBy(F.desc("overlap"), F.desc("Learners"), "OtherCourseID")
-    return (both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= companions)
-            .select("CourseID", F.col("rank").cast("bigint").alias("rank"), "OtherCourseID", "Learners", "overlap"))
+    taken = _kept(enrollments.select("UserID", "CourseID").dropna().distinct(), "courses-taken")
+    # By number of learners, so that a few steps tell a course's learners from its number; equal ones by CourseID.
+    courses = _numbered(taken.groupBy("CourseID").agg(F.count("*").alias("_size")), "_size", "CourseID")
+    # The courses have n learners between them, so fewer than the square root of 2n different sizes.
+    steps = np.array(sorted(courses.groupBy("_size").agg(F.min("_number"), F.count("*")).collect()), "int64").reshape(-1, 3)
+    sizes, firsts = steps[:, 0], steps[:, 1]
+    common = sizes * POPULAR > (sizes * steps[:, 2]).sum()
+    popular = int(firsts[common].min(initial=np.iinfo("int32").max))
+
+    basket = (taken.join(courses, "CourseID").groupBy("UserID").agg(F.sort_array(F.collect_list("_number")).alias("basket"))
+              .where(F.size("basket") > 1).withColumn("rare", F.size(F.filter("basket", lambda c: c < popular))))
+    groups = F.explode(F.sequence(F.lit(0), F.greatest(F.col("rare") - 1, F.lit(0)), F.lit(WIDE_LEARNER)))
+    baskets = _kept(basket.withColumn("start", groups).repartition("UserID", "start").drop("UserID"), "baskets")
+    group = F.least(F.lit(WIDE_LEARNER), F.col("rare") - F.col("start"))
+    pairs = baskets.agg(F.sum(group.cast("bigint") * F.size("basket"))).first()[0] or 0
+
+    def overlap(a: np.ndarray, b: np.ndarray, both: np.ndarray) -> np.ndarray:
+        a, b = (sizes[np.searchsorted(firsts, x, "right") - 1] for x in (a, b))
+        return both / (a + b - both)
+
+    def best(batches):
+        if not (batches := [b for b in batches if b.num_rows]):
+            return
+        lengths, others = _lists(batches, "basket")
+        course = np.repeat(np.concatenate([b.column("course").to_numpy() for b in batches]), lengths)
+        found, both = np.unique((course.astype("int64") << 32 | others)[course != others], return_counts=True)
+        course, other = found >> 32, found & 0xFFFFFFFF
+        shared = overlap(course, other, both)
+        for a, b, use in ((course, other, slice(None)), (other, course, other >= popular)):
+            a, b, n, share = a[use], b[use], both[use], shared[use]
+            at, _ = _first_of_each(a, -share, -n, n=companions)
+            yield pa.RecordBatch.from_arrays([pa.array(x[at]) for x in (a.astype("int32"), b.astype("int32"), n, share)],
+                                             names=["course", "other", "Learners", "overlap"])
+
+    counted = (baskets.select(F.explode(F.slice("basket", F.col("start") + 1, group)).alias("course"), "basket")
+               .repartition(math.ceil(pairs / PAIRS_PER_TASK) or 1, "course")
+               .mapInArrow(best, "course int, other int, Learners bigint, overlap double"))
+    # Fewer than POPULAR courses, so their pairs are added up before they travel.
+    well_known = baskets.where("start = 0").select(F.slice("basket", F.col("rare") + 1, F.size("basket")).alias("basket"))
+    both_popular = (well_known.select("basket", F.posexplode("basket").alias("at", "course"))
+                    .select("course", F.explode(F.slice("basket", F.col("at") + 2, F.size("basket"))).alias("other"))
+                    .groupBy("course", "other").agg(F.count("*").alias("Learners")))
+    size = F.broadcast(courses.where(F.col("_number") >= popular).select("_number", "_size"))
+    both_popular = (both_popular.join(size.toDF("course", "_a"), "course").join(size.toDF("other", "_b"), "other")
+                    .withColumn("overlap", F.col("Learners") / (F.col("_a") + F.col("_b") - F.col("Learners")))
+                    .select("Learners", "overlap", F.inline(F.array(F.struct("course", "other"), F.struct(F.col("other").alias("course"), F.col("course").alias("other"))))))
+    order = Window.partitionBy("course").orderBy(F.desc("overlap"), F.desc("Learners"), "other")
+    ranked = counted.unionByName(both_popular).withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= companions)
+    return (ranked.join(courses.select(F.col("_number").alias("course"), "CourseID"), "course")
+            .join(courses.select(F.col("_number").alias("other"), F.col("CourseID").alias("OtherCourseID")), "other")
+            .select("CourseID", "rank", "OtherCourseID", "Learners", "overlap"))
 
 
 def next_courses(enrollments: DataFrame, courses: DataFrame, companions: DataFrame, wanted: int = 5) -> DataFrame:

@@ -32,6 +32,21 @@ def test_companions_by_counting_every_pair(spark, monkeypatch, wide):
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
 
 
+@pytest.mark.parametrize("popular", [1, 20, 40])
+def test_companions_of_popular_and_other_courses(spark, monkeypatch, popular):
+    monkeypatch.setattr(demand, "POPULAR", popular)
+    monkeypatch.setattr(demand, "PAIRS_PER_TASK", 500)
+    test_companions_by_counting_every_pair(spark, monkeypatch, 4)
+
+
+def test_each_pair_of_courses_travels_once_as_numbers(spark, monkeypatch):
+    monkeypatch.setattr(demand, "POPULAR", 20)
+    rows = spark.range(200).selectExpr("concat('U', id % 20) UserID", "concat('C', id % 37) CourseID")
+    plan = demand.courses_taken_together(rows)._jdf.queryExecution().optimizedPlan().toString()
+    pairs = [line for line in plan.splitlines() if "RepartitionByExpression" in line]
+    assert len(pairs) == 1 and "course" in pairs[0] and "CourseID" not in pairs[0]
+
+
 def _ends(first, last):
     return [dt.date(y, m, 28) for y, m in itertools.product(range(2023, 2027), range(1, 13)) if first <= (y, m) <= last]
 
