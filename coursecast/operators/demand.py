@@ -122,15 +122,46 @@ def next_courses(enrollments: DataFrame, courses: DataFrame, companions: DataFra
     ``companions`` comes from ``courses_taken_together``.  A course's score adds
     up its overlap with every taken course that lists it; ``BecauseOf`` is the
     one with the largest.  Ties go to the lowest CourseID.
+
+    Each taken course travels to its learner once, with its companions as
+    numbers, and the learner's scores are added up where they meet.
     """
-    taken = enrollments.select("UserID", "CourseID").dropna().distinct()
-    on_offer = companions.join(courses.select(F.col("CourseID").alias("OtherCourseID")).distinct(), "OtherCourseID", "left_semi")
-    scored = taken.join(on_offer, "CourseID").groupBy("UserID", "OtherCourseID").agg(
-        F.sum("overlap").alias("score"), F.min_by("CourseID", F.struct(-F.col("overlap"), F.col("CourseID"))).alias("BecauseOf"))
-    new = scored.withColumnRenamed("OtherCourseID", "CourseID").join(taken, ["UserID", "CourseID"], "left_anti")
-    order = Window.partitionBy("UserID").orderBy(F.desc(F.round("score", 9)), "CourseID")
-    return new.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= wanted).select(
-        "UserID", "rank", "CourseID", "score", "BecauseOf")
+    taken = _kept(enrollments.select("UserID", "CourseID").dropna().distinct(), "courses-taken")
+    numbers = _numbered(companions.select(F.explode(F.array("CourseID", "OtherCourseID")).alias("CourseID")).distinct(), "CourseID")
+    on_offer = numbers.join(courses, "CourseID", "left_semi").select(F.col("CourseID").alias("OtherCourseID"), F.col("_number").alias("_other"))
+    listed = companions.join(on_offer, "OtherCourseID").groupBy("CourseID").agg(F.collect_list(F.struct("_other", "overlap")).alias("_list"))
+    # Stored, so that Spark can split the join of a course that very many learners took.
+    known = _kept(numbers.join(listed, "CourseID", "left").select(
+        "CourseID", "_number", F.col("_list._other").alias("others"), F.col("_list.overlap").alias("overlaps")), "companion-lists")
+
+    def recommend(batches):
+        if not (batches := [b for b in batches if b.num_rows]):
+            return
+        learners = pa.concat_arrays([b.column("UserID") for b in batches]).dictionary_encode()
+        learner = learners.indices.to_numpy().astype("int64") << 32
+        course = np.concatenate([b.column("_number").to_numpy() for b in batches])
+        (lengths, others), (_, overlaps) = _lists(batches, "others"), _lists(batches, "overlaps")
+        candidate, because = np.repeat(learner, lengths) | others, np.repeat(course, lengths)
+        new = ~np.isin(candidate, learner | course)
+        candidate, because, overlaps = candidate[new], because[new], overlaps[new]
+        at = np.lexsort((because, -overlaps, candidate))
+        candidate, because, overlaps = candidate[at], because[at], overlaps[at]
+        starts = np.flatnonzero(np.diff(candidate, prepend=-1))
+        if not len(starts):
+            return
+        score = np.add.reduceat(overlaps, starts)
+        candidate, because = candidate[starts], because[starts]
+        at, rank = _first_of_each(candidate >> 32, -np.round(score, 9), n=wanted)
+        yield pa.RecordBatch.from_arrays(
+            [learners.dictionary.take(pa.array(candidate[at] >> 32)), pa.array(rank), pa.array((candidate[at] & 0xFFFFFFFF).astype("int32")),
+             pa.array(score[at]), pa.array(because[at])], names=["UserID", "rank", "_course", "score", "_because"])
+
+    tasks = math.ceil(taken.count() * 10 / PAIRS_PER_TASK) or 1  # a course has about ten companions
+    found = taken.join(known, "CourseID").drop("CourseID").repartition(tasks, "UserID").mapInArrow(
+        recommend, "UserID string, rank bigint, _course int, score double, _because int")
+    return (found.join(numbers.select("CourseID", F.col("_number").alias("_course")), "_course")
+            .join(numbers.select(F.col("CourseID").alias("BecauseOf"), F.col("_number").alias("_because")), "_because")
+            .select("UserID", "rank", "CourseID", "score", "BecauseOf"))
 
 
 MEMORIES = (0.5, 0.7, 0.85, 0.95)  # how much a month counts compared with the month after it

@@ -47,6 +47,29 @@ def test_each_pair_of_courses_travels_once_as_numbers(spark, monkeypatch):
     assert len(pairs) == 1 and "course" in pairs[0] and "CourseID" not in pairs[0]
 
 
+@pytest.mark.parametrize("pairs", [4_000_000, 40])
+def test_next_courses_by_adding_up_overlaps(spark, monkeypatch, pairs):
+    monkeypatch.setattr(demand, "PAIRS_PER_TASK", pairs)
+    rng = random.Random(5)
+    rows = [(f"U{rng.randrange(30)}", f"C{rng.randrange(25)}") for _ in range(150)] + [(None, "C1"), ("U1", None), ("U-new", "C-alone")]
+    listed = [(f"C{a}", f"C{b}", rng.choice([0.1, 0.2, 0.5])) for a in range(20) for b in rng.sample(range(25), 6) if a != b]
+    taken, scores = collections.defaultdict(set), collections.defaultdict(list)
+    for user, course in rows:
+        if user and course:
+            taken[user].add(course)
+    for user, (course, other, overlap) in itertools.product(taken, listed):
+        if course in taken[user] and other not in taken[user] and other != "C3":
+            scores[user, other].append((-overlap, course))
+    want = []
+    for user in taken:
+        best = sorted((round(sum(o for o, _ in found), 9), other, min(found)[1]) for (who, other), found in scores.items() if who == user)
+        want += [(user, k, other, pytest.approx(-score), because) for k, (score, other, because) in enumerate(best[:5], 1)]
+    got = demand.next_courses(spark.createDataFrame(rows, "UserID string, CourseID string"),
+                              spark.createDataFrame([(f"C{k}",) for k in range(25) if k != 3] * 2, "CourseID string"),
+                              spark.createDataFrame(listed, "CourseID string, OtherCourseID string, overlap double"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want, key=lambda r: r[:2])
+
+
 def _ends(first, last):
     return [dt.date(y, m, 28) for y, m in itertools.product(range(2023, 2027), range(1, 13)) if first <= (y, m) <= last]
 
