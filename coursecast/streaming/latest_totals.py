@@ -1,10 +1,11 @@
-"""Totals per key kept current by a stream, in Spark's own aggregation state.
-
-The stream aggregates in update mode, so a micro-batch delivers the full totals
-of the keys it changed.  They are written to a folder of their own, which then
-joins the versioned table; the newest row of a key counts.  A micro-batch
-replayed after a restart finds its number taken and adds nothing.  Compaction
-folds outdated rows away, also while the stream goes on.
+"""Totals per key kept current by a stream, in a table that micro-batches are merged into by key.
+
+A micro-batch is added up by key, so that it writes one row for each key it has,
+to a folder of its own, which then joins the versioned table.  The rows of a key
+add up to its newest totals.  So a micro-batch costs what it brings, however much
+came before, and no state is kept outside the table.  A micro-batch replayed after
+a restart finds its number taken and adds nothing.  Compaction folds the rows of
+a key into one, also while the stream goes on.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from coursecast.sources.versions import Version, VersionedTable
 
 
-def run_available(stream: DataFrame, root: str, sink: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
+def run_available(stream: DataFrame, root: str, sink: Callable[[DataFrame, int], None]) -> None:
     """Process everything that has arrived, in micro-batches, then stop.
 
     The checkpoint lies under ``root``, next to what ``sink`` writes there, so a
     later run resumes after the last finished batch and never meets output of
     another checkpoint.
     """
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+    query = (stream.writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -33,37 +34,42 @@ def _table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/totals")
 
 
-def follow_totals(spark: SparkSession, totals: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
-    """Bring the table under ``root`` up to date with a streaming aggregation by ``keys``; returns its current rows."""
+def follow_totals(spark: SparkSession, arrivals: DataFrame, totals: Callable[[DataFrame], DataFrame], root: str,
+                  keys: Sequence[str]) -> DataFrame:
+    """Bring the table under ``root`` up to date with a stream; returns its current rows.
+
+    ``totals`` makes one row per ``keys`` of the rows it is given, with measures that may be added.
+    """
     table = _table(spark, root)
-    schema = totals.withColumn("_batch", F.lit(0).cast("bigint")).schema.json()
+    schema = totals(spark.createDataFrame([], arrivals.schema)).schema.json()
     # A table without rows, so that a stream without input has a result too.
     table.change(lambda now: None if now.number else Version(notes={"schema": schema, "batch": -1}))
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if table.current().notes["batch"] >= batch_id:
+            return
         folder = table.new_folder()
-        changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+        totals(batch).write.parquet(folder)
         table.change(lambda now: None if now.notes["batch"] >= batch_id else Version(
             parts=now.parts | {f"batch-{batch_id}": folder}, notes={"schema": schema, "batch": batch_id}))
 
-    run_available(totals, root, sink, "update")
+    run_available(arrivals, root, sink)
     return current_totals(spark, root, keys)
 
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = F.struct(*[c for c in changes.columns if c not in keys])
-    return changes.groupBy(*keys).agg(F.max_by(totals, "_batch").alias("_newest")).select(*keys, "_newest.*")
+    return changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in changes.columns if c not in keys])
 
 
 def current_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame:
     """The newest totals of every key."""
-    return _newest(_table(spark, root).read(), keys).drop("_batch")
+    return _newest(_table(spark, root).read(), keys)
 
 
 def compact_totals(spark: SparkSession, root: str, keys: Sequence[str]) -> tuple[int, int, int]:
-    """Replace the changes stored so far by the newest row of each key; returns keys, rows before and rows after.
+    """Replace the changes stored so far by one row for each key; returns keys, rows before and rows after.
 
-    Batches that arrive meanwhile stay as they are and still count as newer.
+    Batches that arrive meanwhile stay as they are and are added to it.
     Readers see the same rows throughout.  Without outdated rows nothing changes.
     """
     table = _table(spark, root)

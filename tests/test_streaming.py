@@ -70,6 +70,18 @@ def test_a_batch_writes_only_the_keys_it_changed(spark, tmp_path):
     assert [r["CourseID"] for r in changed.collect()] == ["C2"]
 
 
+def test_totals_are_kept_in_their_table_alone(spark, tmp_path):
+    """Otherwise each micro-batch also pays for state of every shuffle partition."""
+    courses, teachers, ledger = _tables(spark)
+    land = str(tmp_path / "landing")
+    _land(ledger, land, [1, 2, 3, 4, 5, 6])
+    es.follow_course_sales(spark, land, str(tmp_path / "sales"), courses)
+    es.follow_monthly_enrollments(spark, land, str(tmp_path / "monthly"), courses, teachers)
+    for name in ("sales", "monthly"):
+        assert (tmp_path / name / "checkpoint" / "commits" / "0").exists()
+        assert not (tmp_path / name / "checkpoint" / "state").exists()
+
+
 def test_stream_without_input_is_empty(spark, tmp_path):
     courses, _, _ = _tables(spark)
     (tmp_path / "landing").mkdir()
