@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 
 from coursecast.operators.features import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_encoder,
                                            holdout_split, slot_names)
-from coursecast.operators.models import fit_linear_models, lasso_from_gram, regression_metrics, select_winners
+from coursecast.operators.models import fit_linear_models, in_fixed_order, lasso_from_gram, regression_metrics, select_winners
 
 
 def _training(spark, n=120, seed=3):
@@ -124,3 +124,10 @@ def test_lasso_settles_with_fewer_rows_than_slots():
     pull = (x - x.mean(axis=0)).T @ (y - intercept - x @ w) / 18
     assert np.all(np.abs(pull) <= 0.1 + 1e-5)
     assert np.allclose(pull[w != 0], 0.1 * np.sign(w[w != 0]), atol=1e-5)
+
+
+def test_boosting_spreads_a_large_catalog_over_tasks(spark):
+    """Its hundreds of jobs wait for the largest task, so that one must not hold the whole catalog."""
+    courses = spark.range(120_000).selectExpr("concat('CR', id) AS CourseID")
+    sizes = in_fixed_order(courses, "GradientBoosting", "CourseID").rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 120_000 and max(sizes) < 60_000
