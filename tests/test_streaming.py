@@ -172,3 +172,17 @@ def test_compaction_changes_storage_and_not_the_rows(spark, tmp_path, monkeypatc
         assert keys == stored_after <= stored_before and again[name] == (keys, keys, keys)
     _land(ledger, land, [4])
     assert {r["CourseID"] for r in follow()[0].collect()} == {"C1", "C2", "C9"}
+
+
+def _kinds_of_state(checkpoint):
+    return {f.suffix for f in (checkpoint / "state").rglob("[0-9]*.*")}
+
+
+def test_the_unique_ledger_keeps_its_state_on_disk(spark, tmp_path):
+    """Every TransactionID is remembered for good, which executor memory cannot hold."""
+    ledger = _tables(spark)[2]
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    _land(ledger, str(tmp_path / "landing"), [1, 2, 3])
+    assert es.follow_unique_enrollments(spark, str(tmp_path / "landing"), str(tmp_path / "unique")).count() == 3
+    assert ".changelog" in (kinds := _kinds_of_state(tmp_path / "unique" / "checkpoint")) and ".delta" not in kinds
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
