@@ -186,3 +186,10 @@ def test_the_unique_ledger_keeps_its_state_on_disk(spark, tmp_path):
     assert es.follow_unique_enrollments(spark, str(tmp_path / "landing"), str(tmp_path / "unique")).count() == 3
     assert ".changelog" in (kinds := _kinds_of_state(tmp_path / "unique" / "checkpoint")) and ".delta" not in kinds
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
+def test_quality_counts_keep_their_state_on_disk(spark, tmp_path):
+    courses, teachers, ledger = _tables(spark)
+    _land(ledger, str(tmp_path / "landing"), [1, 2, 3])
+    es.follow_enrollment_quality(spark, str(tmp_path / "landing"), str(tmp_path / "quality"), courses, teachers)
+    assert ".changelog" in (kinds := _kinds_of_state(tmp_path / "quality" / "checkpoint")) and ".delta" not in kinds
